@@ -87,6 +87,35 @@ def read_binlog_stream(
     return reader.parquet(path)
 
 
+def check_landed_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Fails when the landed files' own schema differs from the declared one.
+
+    Reads only Parquet footers. Column names must match exactly; types must be equal, with
+    nullability ignored.
+    """
+    landed = spark.read.parquet(path).schema
+
+    def shape(t: T.DataType) -> str:
+        return t.simpleString()
+
+    want = [(f.name, shape(f.dataType)) for f in declared.fields]
+    got = [(f.name, shape(f.dataType)) for f in landed.fields]
+    if sorted(want) != sorted(got):
+        missing = sorted(set(want) - set(got))
+        extra = sorted(set(got) - set(want))
+        raise ValueError(
+            f"landed files at {path} do not match the declared schema: "
+            f"missing or different {missing}, unexpected {extra}"
+        )
+
+
+def binlog_checked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change log read with its declared schema after checking the files carry it."""
+    path = _table_path(base_dir, "binlog_events")
+    check_landed_schema(spark, path, BINLOG_SCHEMA)
+    return read_binlog(spark, path)
+
+
 def binlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_binlog(spark, _table_path(base_dir, "binlog_events"))
 
