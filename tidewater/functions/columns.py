@@ -146,3 +146,28 @@ def key_text(image: Column, key_columns: list[str] | tuple[str, ...]) -> Column:
 
 def declared_types(spec: TableSpec) -> list[tuple[str, T.DataType]]:
     return [(name, spark_type_for(t)) for name, t in spec.columns]
+
+
+def declared_type_name(type_name: Column) -> Column:
+    """Spark type name of a declared SQL type name (any case, blanks trimmed); NULL if unknown."""
+    t = F.upper(F.trim(type_name))
+    dec = r"^DECIMAL\s*\(\s*(\d+)\s*,\s*(\d+)\s*\)$"
+    return (
+        F.when(t == "BIGINT", F.lit("bigint"))
+        .when(t.isin("INT", "INTEGER"), F.lit("int"))
+        .when(t == "VARCHAR", F.lit("string"))
+        .when(t == "TIMESTAMP", F.lit("timestamp_ntz"))
+        .when(t == "DOUBLE", F.lit("double"))
+        .when(t == "DATE", F.lit("date"))
+        .when(t == "BOOLEAN", F.lit("boolean"))
+        .when(
+            t.rlike(dec),
+            F.concat(
+                F.lit("decimal("),
+                F.regexp_extract(t, dec, 1).cast("int").cast("string"),
+                F.lit(","),
+                F.regexp_extract(t, dec, 2).cast("int").cast("string"),
+                F.lit(")"),
+            ),
+        )
+    )
