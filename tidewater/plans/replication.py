@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import changes as C
 from tidewater.operators import merge as M
+from tidewater.operators.ordering import number_in_order
+from tidewater.session import work_dir
+from tidewater.sinks.snapshot import SnapshotTable
 from tidewater.sources import binlog as src
 from tidewater.spec import TableSpec, load_specs
 
+# Changes per batch of the literal replay: the buffer size of the original batching sink.
+LITERAL_BATCH_SIZE = 10
+
 TRIPS_KEY = "rides:trips"
 
 # Settings of the trips replica, for jobs that are not given the settings table.
@@ -44,9 +50,75 @@ def replicate(events: DataFrame, target: DataFrame, spec: TableSpec) -> DataFram
 
 
 def replicate_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    """DRIVER_TRIPS after applying the whole trips log to the existing destination."""
+    """DRIVER_TRIPS after applying the whole trips log to the existing destination.
+
+    The landed destination is the starting version; the result is committed as the next
+    snapshot under the session's shared folder and returned read back from it.
+    """
+    spec = trips_spec(spark, base_dir)
+    dest = SnapshotTable(spark, work_dir(spark, "replicate"), spec.destination, spec.schema)
+    dest.create_if_absent(src.driver_trips(spark, base_dir))
+    dest.write_version(replicate(src.binlog(spark, base_dir), dest.read(0), spec), 1)
+    return dest.read(1)
+
+
+def replicate_versioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips replication that stores each row's change position and keeps delete markers.
+
+    Version 0 is the landed destination with no positions; the log is applied through the
+    position guard, so changes landing late or twice never overwrite newer ones. Markers are
+    stored and hidden on read.
+    """
+    spec = TRIPS_SPEC
+    dest = SnapshotTable(spark, work_dir(spark, "versioned"), spec.destination, M.versioned_schema(spec))
+    dest.create_if_absent(M.as_versioned(src.driver_trips(spark, base_dir), spec))
+    net = C.net_changes(src.binlog(spark, base_dir), spec, split=True)
+    dest.write_version(M.merge_versioned(dest.read(0), net, spec), 1)
+    return M.visible(dest.read(1), spec, with_positions=True)
+
+
+def literal_batch_winners(events: DataFrame, spec: TableSpec, batch_size: int = LITERAL_BATCH_SIZE) -> DataFrame:
+    """The trips changes cut into batches of ``batch_size`` in log order, last change per key per batch.
+
+    Numbering uses range-cut running counts, so no single task sees the whole log. Each
+    batch's staging set is the winners of that batch (NULL keys form one group, as a
+    dictionary keyed by the key would).
+    """
+    ch = C.typed_table_changes(events, spec, dedupe=True, split=False)
+    numbered = number_in_order(ch, [], ["log_pos", "row_idx"], out="_seq")
+    batched = numbered.withColumn("batch_no", F.floor(F.col("_seq") / F.lit(batch_size)).cast("bigint"))
+    keys = list(spec.key_columns)
+    w = batched.groupBy("batch_no", *keys).agg(
+        F.max(F.struct("log_pos", "row_idx", "op", *spec.value_columns)).alias("_w")
+    )
+    return w.select(
+        "batch_no", *keys, F.col("_w.op").alias("op"), *[F.col(f"_w.{c}").alias(c) for c in spec.value_columns]
+    )
+
+
+def replicate_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trips log replayed onto DRIVER_TRIPS through the literal merge, ten changes per batch."""
+    spec = trips_spec(spark, base_dir)
+    winners = literal_batch_winners(src.binlog(spark, base_dir), spec)
+    return M.replay_literal(src.driver_trips(spark, base_dir), winners, spec)
+
+
+def staging_rows(events: DataFrame, spec: TableSpec) -> DataFrame:
+    """Net changes tagged for the merge: one row per key (the carrying image's key)."""
+    net = C.net_changes(events, spec, split=False)
+    return net.select(*spec.column_names, "_is_update", "_action")
+
+
+def stage_changes(spark: SparkSession, base_dir: str, query_id: str = "stage", batch_id: int = 0) -> DataFrame:
+    """Loads the whole trips log's net changes into a staging table for one query and batch.
+
+    The staging folder is named by query and batch and replaced, not appended, when the
+    batch repeats; the merge that reads it drops it afterwards.
+    """
     spec = trips_spec(spark, base_dir)
-    return replicate(src.binlog(spark, base_dir), src.driver_trips(spark, base_dir), spec)
+    folder = f"{work_dir(spark, 'staging')}/{spec.destination}/{query_id}-{batch_id:012d}"
+    staging_rows(src.binlog(spark, base_dir), spec).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def merge_trips(spark: SparkSession, base_dir: str) -> DataFrame:
