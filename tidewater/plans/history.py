@@ -70,17 +70,17 @@ def resume_from_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     pending = after_offsets(trips_events(src.binlog(spark, base_dir)), offsets)
     root = work_dir(spark, "resume")
     dest = SnapshotTable(spark, root, DESTINATION, TRIPS_SPEC.schema)
-    dest.create_if_absent(src.driver_trips(spark, base_dir))
-    dest.write_version(apply_log(dest.read(0), pending), 1)
+    version = dest.next_version()
+    dest.write_version(apply_log(dest.read_or(src.driver_trips(spark, base_dir)), pending), version)
     reached = pending.groupBy("server_id").agg(F.max("log_pos").alias("reached"))
     new_offsets = offsets.join(reached, on="server_id", how="full").select(
         F.lit(DESTINATION).alias("destination"),
         "server_id",
         F.greatest(F.col("committed_log_pos"), F.col("reached")).alias("committed_log_pos"),
-        F.lit(1).cast("bigint").alias("version"),
+        F.lit(version).cast("bigint").alias("version"),
     )
-    new_offsets.write.mode("overwrite").parquet(f"{root}/_offsets/v{1:012d}")
-    return dest.read(1)
+    new_offsets.write.mode("overwrite").parquet(f"{root}/_offsets/v{version:012d}")
+    return dest.read(version)
 
 
 def seed_and_replicate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,29 +52,32 @@ def replicate(events: DataFrame, target: DataFrame, spec: TableSpec) -> DataFram
 def replicate_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """DRIVER_TRIPS after applying the whole trips log to the existing destination.
 
-    The landed destination is the starting version; the result is committed as the next
-    snapshot under the session's shared folder and returned read back from it.
+    The destination's newest committed snapshot is the starting state (the landed table while
+    none exists); the result is committed as the next snapshot under the session's shared
+    folder and returned read back from it.
     """
     spec = trips_spec(spark, base_dir)
     dest = SnapshotTable(spark, work_dir(spark, "replicate"), spec.destination, spec.schema)
-    dest.create_if_absent(src.driver_trips(spark, base_dir))
-    dest.write_version(replicate(src.binlog(spark, base_dir), dest.read(0), spec), 1)
-    return dest.read(1)
+    start = dest.read_or(src.driver_trips(spark, base_dir))
+    version = dest.next_version()
+    dest.write_version(replicate(src.binlog(spark, base_dir), start, spec), version)
+    return dest.read(version)
 
 
 def replicate_versioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips replication that stores each row's change position and keeps delete markers.
 
-    Version 0 is the landed destination with no positions; the log is applied through the
-    position guard, so changes landing late or twice never overwrite newer ones. Markers are
+    The landed destination, with no positions, is the starting state; the log is applied
+    through the position guard, so changes landing late or twice never overwrite newer ones. Markers are
     stored and hidden on read.
     """
     spec = TRIPS_SPEC
     dest = SnapshotTable(spark, work_dir(spark, "versioned"), spec.destination, M.versioned_schema(spec))
-    dest.create_if_absent(M.as_versioned(src.driver_trips(spark, base_dir), spec))
+    start = dest.read_or(M.as_versioned(src.driver_trips(spark, base_dir), spec))
     net = C.net_changes(src.binlog(spark, base_dir), spec, split=True)
-    dest.write_version(M.merge_versioned(dest.read(0), net, spec), 1)
-    return M.visible(dest.read(1), spec, with_positions=True)
+    version = dest.next_version()
+    dest.write_version(M.merge_versioned(start, net, spec), version)
+    return M.visible(dest.read(version), spec, with_positions=True)
 
 
 def literal_batch_winners(events: DataFrame, spec: TableSpec, batch_size: int = LITERAL_BATCH_SIZE) -> DataFrame:

@@ -28,7 +28,6 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
-        T.StructField("rows_written", T.LongType()),
     ]
 )
 
@@ -99,13 +98,23 @@ class SnapshotTable:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"
         ).parquet(path)
-        written = self.spark.read.schema(self.schema).parquet(path).count()
-        marker = self.spark.createDataFrame([(version, path, written)], COMMIT_SCHEMA)
+        marker = self.spark.createDataFrame([(version, path)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.commits_path}/c{version:012d}"
         )
         return True
 
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
+    def read_or(self, fallback: DataFrame) -> DataFrame:
+        """The newest committed version, or ``fallback`` while nothing is committed.
+
+        Lets a job start from a landed table without first copying it into the destination.
+        """
+        return fallback if not self.exists() else self.read()
+
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         """Commits version 0 (``initial``, or empty) unless the table already exists."""
         if self.exists():

@@ -73,18 +73,25 @@ def read_binlog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BINLOG_SCHEMA).parquet(path)
 
 
+# File-name pattern of landed change-log files inside a landing folder.
+LOG_FILE_PATTERN = "binlog_events*.parquet"
+
+
 def read_binlog_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str = LOG_FILE_PATTERN,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a folder of landed change-log files, new files picked up as they land.
+    """Streaming read of a landing folder, new change-log files picked up as they land.
 
-    The file source records the files it has taken in the query's checkpoint, so a restart
-    neither skips nor re-reads a file.
+    Only files whose names match ``pattern`` are taken. The file source records the files it
+    has taken in the query's checkpoint, so a restart neither skips nor re-reads a file.
     """
-    reader = spark.readStream.schema(BINLOG_SCHEMA)
+    reader = spark.readStream.schema(BINLOG_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def check_landed_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
