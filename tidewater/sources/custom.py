@@ -1,0 +1,69 @@
+"""An example user-supplied event source built on Spark's Python Data Source API.
+
+Replication accepts any streaming DataFrame with the change-log event schema. This source
+shows the shape such a connector takes: the driver only lists what is new (one offset per
+landed file, in name order) and plans one input partition per file; executors read their
+file and hand Spark Arrow record batches, so no row passes through Python one at a time.
+"""
+
+from __future__ import annotations
+
+import fnmatch
+import os
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from tidewater.sources.binlog import BINLOG_SCHEMA, LOG_FILE_PATTERN
+
+SOURCE_NAME = "tidewater_landed_log"
+
+
+class FilePartition(InputPartition):
+    def __init__(self, path: str):
+        self.path = path
+
+
+def _files(folder: str, pattern: str) -> list[str]:
+    return sorted(
+        os.path.join(folder, n) for n in os.listdir(folder) if fnmatch.fnmatch(n, pattern)
+    )
+
+
+class LandedLogStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.folder = options["path"]
+        self.pattern = options.get("pattern", LOG_FILE_PATTERN)
+
+    def initialOffset(self) -> dict:
+        return {"files": 0}
+
+    def latestOffset(self) -> dict:
+        return {"files": len(_files(self.folder, self.pattern))}
+
+    def partitions(self, start: dict, end: dict):
+        files = _files(self.folder, self.pattern)
+        return [FilePartition(p) for p in files[start["files"] : end["files"]]]
+
+    def commit(self, end: dict) -> None:
+        pass
+
+    def read(self, partition: FilePartition):
+        import pyarrow.parquet as pq
+
+        names = [f.name for f in BINLOG_SCHEMA.fields]
+        for batch in pq.ParquetFile(partition.path).iter_batches(columns=names):
+            yield batch
+
+
+class LandedLogSource(DataSource):
+    """``spark.readStream.format("tidewater_landed_log").option("path", folder).load()``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self):
+        return BINLOG_SCHEMA
+
+    def streamReader(self, schema):
+        return LandedLogStreamReader(self.options)

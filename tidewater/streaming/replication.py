@@ -194,3 +194,43 @@ def replicate_with(
     """
     filtered = events.where(is_row_event()).where(table_key_is(table))
     run_available(filtered.writeStream.foreachBatch(batch_sink), checkpoint)
+
+
+class ChangeFeedSink:
+    """An example user batch sink: each micro-batch's net changes, typed and tagged, as a feed.
+
+    Writes ``<folder>/batch_id=<id>/`` with overwrite, so a replayed micro-batch replaces its
+    own folder instead of adding a second copy.
+    """
+
+    def __init__(self, folder: str, spec: TableSpec):
+        self.folder = folder
+        self.spec = spec
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        net = C.net_changes(batch, self.spec, split=True)
+        net.select(
+            "log_pos", "row_idx", "op", *self.spec.column_names, "_action", "_is_update"
+        ).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+
+def custom_connector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips changes fed by a user-supplied source (Python Data Source) into a user batch sink."""
+    from pyspark import cloudpickle
+
+    from tidewater.sources import custom
+    from tidewater.sources.custom import SOURCE_NAME, LandedLogSource
+
+    # Ship the source's code with the query, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(custom)
+    spark.dataSource.register(LandedLogSource)
+    spec = trips_spec(spark, base_dir)
+    root = work_dir(spark, "custom-connector")
+    events = (
+        spark.readStream.format(SOURCE_NAME)
+        .option("path", base_dir)
+        .option("pattern", src.LOG_FILE_PATTERN)
+        .load()
+    )
+    replicate_with(events, ChangeFeedSink(f"{root}/feed", spec), f"{root}/_checkpoint", spec.table_key)
+    return spark.read.parquet(f"{root}/feed")
