@@ -87,7 +87,13 @@ def literal_batch_winners(events: DataFrame, spec: TableSpec, batch_size: int =
     batch's staging set is the winners of that batch (NULL keys form one group, as a
     dictionary keyed by the key would).
     """
-    ch = C.typed_table_changes(events, spec, dedupe=True, split=False)
+    ch = C.typed_table_changes(events, spec, dedupe=True, split=False).select(
+        "log_pos", "row_idx", "op", *spec.column_names
+    )
+    # Numbering reads its input three times (range bounds, per-range counts, in-range
+    # numbers); a reliable checkpoint in the shared folder computes the scan, repeat removal
+    # and typing once and cuts the lineage, so a lost executor does not redo them.
+    ch = ch.checkpoint(eager=True)
     numbered = number_in_order(ch, [], ["log_pos", "row_idx"], out="_seq")
     batched = numbered.withColumn("batch_no", F.floor(F.col("_seq") / F.lit(batch_size)).cast("bigint"))
     keys = list(spec.key_columns)
