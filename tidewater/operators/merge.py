@@ -24,7 +24,10 @@ def _keys(spec: TableSpec) -> list[str]:
 def merge_convergent(target: DataFrame, net: DataFrame, spec: TableSpec) -> DataFrame:
     """Each changed key ends with exactly its last change: one row of the image, or none."""
     keys = _keys(spec)
-    kept = target.join(net.select(*keys), on=keys, how="left_anti")
+    # Reading ``op`` keeps the changed-keys side on the same aggregate as the live side, so
+    # both share one shuffle of the log (a reused exchange) instead of scanning it twice.
+    changed = net.where(F.col("op").isNotNull()).select(*keys)
+    kept = target.join(changed, on=keys, how="left_anti")
     live = net.where(F.col("op") != "d").select(*spec.column_names)
     return kept.select(*spec.column_names).unionByName(live)
 
