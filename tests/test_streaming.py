@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import merge as M
@@ -16,7 +15,7 @@ from tidewater.sources import binlog as src
 from tidewater.streaming import log_streams as LS
 from tidewater.streaming import replication as SR
 
-from conftest import duckdb_rows, rows_of, spark_rows
+from conftest import duckdb_rows, spark_rows
 
 
 def land(data_dir, parts=4, order=None, extra=None):
@@ -118,3 +117,15 @@ def test_batching_stream_cuts_by_size_and_time(spark, data_dir):
     )
     assert {k: r["n"] for k, r in per_key.items()} == want
     assert all(r["largest"] <= 10 for r in per_key.values())
+
+
+def test_batch_tap_counts_without_changing_rows(spark, data_dir):
+    from tidewater.sinks.inspect import tap_batch
+
+    events = src.binlog(spark, data_dir).where(F.col("kind").isin("write", "update", "delete"))
+    tapped, obs = tap_batch(events, "change_stream")
+    assert tapped.count() == events.count()
+    want = duckdb_rows(
+        "SELECT count(*), sum(len(rows)) FROM binlog_events WHERE kind IN ('write','update','delete')", data_dir
+    )[0]
+    assert (obs.get["items"], obs.get["changes"]) == want

@@ -22,6 +22,7 @@ from tidewater.operators import validation as V
 from tidewater.plans import tables as TB
 from tidewater.plans.replication import trips_spec
 from tidewater.session import work_dir
+from tidewater.sinks.inspect import tap
 from tidewater.sinks.snapshot import SnapshotTable
 from tidewater.sources import binlog as src
 from tidewater.spec import SpecSet, TableSpec, load_specs
@@ -74,7 +75,7 @@ def replicate_into(
     dest = SnapshotTable(spark, root, spec.destination, schema)
     dest.create_if_absent(M.as_versioned(initial, spec) if versioned else initial)
     stream = src.read_binlog_stream(spark, landing, pattern, max_files_per_trigger)
-    events = stream.where(is_row_event()).where(table_key_is(spec.table_key))
+    events = tap(stream.where(is_row_event()).where(table_key_is(spec.table_key)), "change_stream")
     run_available(
         events.writeStream.foreachBatch(SnapshotBatchSink(dest, spec, versioned)),
         f"{root}/_checkpoints/{spec.destination}",
