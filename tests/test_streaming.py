@@ -129,3 +129,26 @@ def test_batch_tap_counts_without_changing_rows(spark, data_dir):
         "SELECT count(*), sum(len(rows)) FROM binlog_events WHERE kind IN ('write','update','delete')", data_dir
     )[0]
     assert (obs.get["items"], obs.get["changes"]) == want
+
+
+def test_all_tables_stream_equals_batch_over_out_of_order_files(spark, data_dir):
+    from tidewater.plans import tables as TB
+    from tidewater.spec import load_specs
+
+    landing, _ = land(data_dir, parts=3, order=[2, 0, 1])
+    specs = load_specs(src.table_specs(spark, data_dir))
+    root = tempfile.mkdtemp(prefix="dest-")
+    sink = SR.AllTablesBatchSink(spark, specs, root)
+    for spec in specs:
+        initial = src.driver_trips(spark, data_dir) if spec.destination == "DRIVER_TRIPS" else None
+        sink.dest(spec).create_if_absent(M.as_versioned(initial, spec) if initial is not None else None)
+    stream = src.read_binlog_stream(spark, landing, max_files_per_trigger=1)
+    events = stream.where(F.col("kind").isin("write", "update", "delete")).dropDuplicates(["log_pos"])
+    SR.run_available(events.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    got = spark_rows(SR.stream_summary(spark, sink))
+    want = spark_rows(TB.replicate_all_tables(spark, data_dir))
+    assert got == want
+    batch_root = tempfile.mkdtemp(prefix="dest-")
+    run = TB.replicate_all(spark, src.binlog(spark, data_dir), specs, {"DRIVER_TRIPS": src.driver_trips(spark, data_dir)}, batch_root)
+    for spec in specs:
+        assert spark_rows(M.visible(sink.dest(spec).read(), spec)) == spark_rows(run.destinations[spec.destination])
