@@ -24,7 +24,7 @@ from tidewater.sinks.snapshot import SnapshotTable
 from tidewater.sources import binlog as src
 from tidewater.spec import TableSpec, load_specs
 
-# Changes per batch of the literal replay: the buffer size of the original batching sink.
+# Changes per batch of the literal replay: a sink that buffers ten changes per table key.
 LITERAL_BATCH_SIZE = 10
 
 TRIPS_KEY = "rides:trips"

@@ -27,7 +27,8 @@ def merge_statement(destination: str, staging: str, spec: TableSpec, mode: str =
     """``MERGE`` of a staging table of net changes (one row per key) into the destination.
 
     ``convergent``: a delete removes the key's rows, any other change overwrites or inserts.
-    ``literal``: the three original clauses; a create on a live key changes nothing.
+    ``literal``: update when matched, delete when matched, insert when not matched; a
+    create on a live key changes nothing.
     """
     on = " AND ".join(f"T.{quote(k)} = S.{quote(k)}" for k in spec.key_columns)
     vals = spec.value_columns

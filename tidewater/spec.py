@@ -1,6 +1,6 @@
 """Table settings: which source table feeds which destination, with what columns.
 
-A ``TableSpec`` is the replication contract for one source table: its stream key
+A ``TableSpec`` holds the replication settings of one source table: its stream key
 (``<schema>:<table>``), the destination name, the primary-key columns in order, the
 declared destination columns with their SQL type names, and an optional text token that
 stands for NULL in the change images.
