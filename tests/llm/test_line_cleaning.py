@@ -2,12 +2,18 @@
 
 from collections import Counter
 
-from tidewater.llm.line_cleaning import Rules, clean, cleaned
+from tidewater.llm import line_cleaning
+from tidewater.llm.line_cleaning import clean
+from tidewater.llm.texts import word_hashes
 
 PROSE = "The river rose in the night, and by noon the lower fields were under water. People moved their animals uphill.\n"
 MENU = "Home | News | Sport | Weather | Contact\n"
 
 
+def cleaned(text):
+    return line_cleaning.cleaned(text, next(word_hashes([text], fold_case=False)))
+
+
 def plain_counts(text):
     words = (text or "").encode().split()
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
@@ -37,7 +43,7 @@ def test_failing_lines_go_and_their_documents_only_if_little_is_left():
 
 def test_limits_are_exact_and_extra_columns_do_not_matter(spark):
     words = [f"w{i}" for i in range(84)] + [f"r{i}" for i in range(18)] * 2
-    figures = cleaned((" ".join(words) + ".").encode(), Rules())[1]
+    figures = cleaned((" ".join(words) + ".").encode())[1]
     assert figures["n_words"] == 120 and figures["n_repeat_words"] == 34 and not figures["base_failed"]
     docs = spark.createDataFrame([(1, None, True)] * 2, "doc_id int, text string, kept boolean")
     assert [r.kept for r in clean(docs).collect()] == [False, False]

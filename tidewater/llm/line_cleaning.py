@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import WORD_HASHES, map_batches, runs, table, utf8_values
+from tidewater.llm.texts import BLANKS, map_batches, runs, table, utf8_values, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
-BLANKS = b" \t\n\v\f\r"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SMALL_LETTERS = CAPITALS.lower()
@@ -38,7 +37,7 @@ class Rules:
 
     min_words: int = 20
     window: int = 8
-    max_repeated: float = 0.30
+    max_repeated_percent: int = 30
     max_lost: float = 0.50
     max_symbols: float = 0.30
     notice_words: int = 40
@@ -69,9 +68,9 @@ def line_fault(line: bytes, n_words: int, rules: Rules) -> str | None:
     return None
 
 
-def repeated_words(words: list[bytes], window: int) -> int:
-    """Words that lie in a window of words which the text holds at least twice."""
-    hashes = runs(WORD_HASHES.of(words), window)
+def repeated_words(words: np.ndarray, window: int) -> int:
+    """Words, given as hashes, that lie in a window which the text holds at least twice."""
+    hashes = runs(words, window)
     order = np.argsort(hashes, kind="stable")
     same = np.diff(hashes[order]) == 0
     if not same.any():
@@ -83,10 +82,11 @@ def repeated_words(words: list[bytes], window: int) -> int:
     return int(np.count_nonzero(np.cumsum(starts)))
 
 
-def cleaned(text: bytes | None, rules: Rules = Rules()) -> tuple[bytes, dict[str, int | bool]]:
-    """The text without its failing lines, and the figures and verdict of the document."""
-    text = text or b""
-    words = text.split()
+def cleaned(text: bytes, words: np.ndarray, rules: Rules = Rules()) -> tuple[bytes, dict[str, int | bool]]:
+    """The text without its failing lines, and the figures and verdict of the document.
+
+    ``words`` has the hashes of the text's words.
+    """
     kept, seen, kept_words, with_words = [], set(), 0, 0
     for line in text.split(b"\n"):
         n = len(line.split())
@@ -97,9 +97,7 @@ def cleaned(text: bytes | None, rules: Rules = Rules()) -> tuple[bytes, dict[str
             kept.append(line)
             kept_words += n
     n_repeat = repeated_words(words, rules.window) if len(words) > rules.window else 0
-    failed = len(words) < rules.min_words or n_repeat > rules.max_repeated * len(words)
-    if 0 < rules.max_repeated < 1:  # whole numbers, so that the limit itself isn't rounded
-        failed = len(words) < rules.min_words or 100 * n_repeat > round(100 * rules.max_repeated) * len(words)
+    failed = len(words) < rules.min_words or 100 * n_repeat > rules.max_repeated_percent * len(words)
     return b"\n".join(kept), {
         "n_words": len(words),
         "word_chars": len(text.translate(None, BLANKS + CONTINUATION_BYTES)),
@@ -131,7 +129,8 @@ def clean(
     names = [field.split()[0] for field in FIGURES.split(", ")]
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        results = [cleaned(text, rules) for text in utf8_values(batch)]
+        texts = [text or b"" for text in utf8_values(batch)]
+        results = [cleaned(text, words, rules) for text, words in zip(texts, word_hashes(texts, fold_case=False))]
         columns = [pa.array([r[1][name] for r in results], kind) for name, kind in zip(names, KINDS)]
         if with_text:
             columns.append(pa.array([r[0] for r in results], pa.binary()).cast(pa.string()))

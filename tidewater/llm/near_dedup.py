@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.texts import map_batches, mix, shingle_set, stored, table, utf8_values
+from tidewater.llm.texts import map_batches, mix, shingle_set, stored, table, utf8_values, word_hashes
 
 # Table keys of each of the two collections, and minhashes in each key. With a likeness of 0.8, a
 # pair shares one of the 64 tables with probability 0.99, at 0.85 with 0.999.
@@ -47,8 +47,8 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, set_keys, keys = [], [], []
-        for text in utf8_values(batch):
-            shingles = shingle_set(text, words)
+        for hashes in word_hashes(utf8_values(batch)):
+            shingles = shingle_set(hashes, words)
             counts.append(len(shingles))
             # Two sums over all members, each after another mixing, stand for the whole set.
             sums = [int(np.sum(mix(shingles ^ salt), dtype=np.uint64)) for salt in SEEDS[:2]]
@@ -121,7 +121,7 @@ def links_within(docs: DataFrame, members: DataFrame, words: int, percent: int)
     )
 
     def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingle_set(text, words).tobytes() for text in utf8_values(batch)]
+        sets = [shingle_set(hashes, words).tobytes() for hashes in word_hashes(utf8_values(batch))]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     # Only documents in clouds get here; their texts are read again instead of being kept.

@@ -1,17 +1,16 @@
 """Word splitting, hashing and small storage helpers shared by the corpus operators.
 
 Words are runs of characters other than space and the five ASCII control spaces. On UTF-8
-bytes ``bytes.split()`` cuts at exactly those six, and ``bytes.lower()`` lower-cases A-Z only,
-so both work at C speed without decoding the text.
+bytes ``bytes.split()`` cuts at exactly those six, so texts needn't be decoded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +19,12 @@ from tidewater.session import work_dir
 # Multipliers of the shingle hash; odd, so that multiplication modulo 2**64 loses nothing.
 MULTIPLIERS = np.random.default_rng(17).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-# Largest number of words kept in a worker's cache before it starts anew.
-CACHE_WORDS = 400_000
+BLANKS = b" \t\n\v\f\r"
+IS_BLANK = np.isin(np.arange(256), np.frombuffer(BLANKS, np.uint8))
+FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
-
-class WordHashes(dict):
-    """64-bit hash of each word, computed once per worker for the words it meets often."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-WORD_HASHES = WordHashes()
+# Bytes of text that are hashed in one go.
+TOGETHER = 1_000_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,6 +34,49 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
+
+
+@lru_cache(maxsize=1)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n - 1 of the hash's base and of its inverse, modulo 2**64."""
+    factors = np.full((2, n), [[BASE], [INVERSE]], np.uint64)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
+
+
+def hashed_together(texts: list[bytes]) -> Iterator[np.ndarray]:
+    joined = b" ".join(texts) + b" "
+    data = np.frombuffer(joined, np.uint8)
+    up, down = powers(max(TOGETHER * 2, 1 << len(data).bit_length()))
+    edges = np.flatnonzero(np.diff(IS_BLANK[data], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    words = mix((sums[ends] - sums[starts]) * down[starts])
+    bounds = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
+    return iter(np.split(words, bounds[:-1]))
+
+
+def word_hashes(texts: Iterable[bytes | None], fold_case: bool = True) -> Iterator[np.ndarray]:
+    """64-bit hashes of each text's words, in order; a null text has none.
+
+    A word's hash is a polynomial of its bytes, taken as a difference of running sums, so that
+    the words of many texts are hashed by a few steps over arrays.
+    """
+    waiting, size = [], 0
+    for text in texts:
+        text = text or b""
+        waiting.append(text.translate(FOLDED) if fold_case else text)
+        size += len(text) + 1
+        if size >= TOGETHER:
+            yield from hashed_together(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield from hashed_together(waiting)
+
+
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` neighbouring words, in text order."""
     n = len(hashes) - length + 1
@@ -58,12 +88,11 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
-def shingle_set(text: bytes | None, length: int) -> np.ndarray:
-    """Sorted distinct shingle hashes; a text with fewer words gives one for all its words."""
-    hashes = WORD_HASHES.of(text.lower().split()) if text else np.empty(0, np.uint64)
-    if 0 < len(hashes) < length:
-        return runs(hashes, len(hashes)) + np.uint64(len(hashes))
-    return np.unique(runs(hashes, length))
+def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
+    """Sorted distinct shingle hashes of a text's words; fewer words than ``length`` give one."""
+    if 0 < len(words) < length:
+        return runs(words, len(words)) + np.uint64(len(words))
+    return np.unique(runs(words, length))
 
 
 def utf8_values(batch: pa.RecordBatch, column: int = 1) -> list[bytes | None]:
