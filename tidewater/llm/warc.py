@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import stored, table
+from tidewater.llm.texts import small_side, stored, table
 from tidewater.session import work_dir
 
 MAGIC = "WARC/1."
@@ -53,15 +53,17 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")
     ).withColumn("digest", base32_sha1(F.encode("payload", "UTF-8"))).withColumn("size", F.octet_length("payload"))
-    # Only payloads that occur more than once need a look-up, so the table joined is small.
-    again = (
+    # Only payloads that occur more than once need a look-up. While these are few, the pages
+    # themselves aren't shuffled.
+    again = stored(
         pages.select(F.col(id_col).alias("id"), F.encode(payload, "UTF-8").alias("payload"))
         .where(F.octet_length("payload") >= min_revisit_bytes)
         .select("id", base32_sha1(F.col("payload")).alias("digest"))
         .groupBy("digest")
         .agg(F.max("id").alias("first_id"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("digest", "first_id")
+        .select("digest", "first_id"),
+        "repeated-payloads",
     )
     revisit = F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
     name = lambda column: F.concat(F.lit("<urn:page:"), header_text(column), F.lit(">"))
@@ -82,7 +84,7 @@ def write_archives(
         F.octet_length("block").cast("string"), F.lit("\r\n\r\n"), F.col("block"),
     )
     block = F.when(revisit, http).otherwise(F.concat(http, F.col("payload")))
-    joined = rows.join(again, "digest", "left").withColumn("block", block)
+    joined = rows.join(small_side(again), "digest", "left").withColumn("block", block)
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
