@@ -11,7 +11,7 @@ Documents with equal sets are one class from the start: thousands of copies cost
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -108,10 +108,11 @@ def linked(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent:
     return links
 
 
-def links_within(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def links_within(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Compares the full sets inside each cloud and returns links ``a``, ``b`` that connect them.
 
-    ``members`` has doc_id, n_shingles and cloud. A large cloud is dealt out by hash into blocks,
+    ``members`` has doc_id, n_shingles and cloud; ``sets_of`` gives the doc_id and shingles (64-bit
+    hashes, as binary) of the documents that it is handed. A large cloud is dealt out by hash into blocks,
     and each pair of blocks is compared by itself.
     """
     totals = members.groupBy("cloud").agg(F.sum("n_shingles").alias("total"))
@@ -120,12 +121,6 @@ def links_within(docs: DataFrame, members: DataFrame, words: int, percent: int)
         "doc_id", "cloud", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("side")
     )
 
-    def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingle_set(hashes, words).tobytes() for hashes in word_hashes(utf8_values(batch))]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    # Only documents in clouds get here; their texts are read again instead of being kept.
-    sets = map_batches(docs.join(placed.select("doc_id"), "doc_id", "left_semi"), with_sets, "doc_id long, shingles binary")
     pair = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = placed.select("doc_id", "cloud", "side", pair.alias("other")).select(
         "doc_id", "cloud", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two"), "side"
@@ -141,7 +136,7 @@ def links_within(docs: DataFrame, members: DataFrame, words: int, percent: int)
                     yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
     return (
-        rows.join(sets, "doc_id")
+        rows.join(sets_of(placed.select("doc_id")), "doc_id")
         .repartition("cloud", "one", "two")
         .sortWithinPartitions("cloud", "one", "two", "doc_id")
         .select("cloud", "one", "two", "side", "doc_id", "shingles")
@@ -149,6 +144,16 @@ def links_within(docs: DataFrame, members: DataFrame, words: int, percent: int)
     )
 
 
+def shingles_of(docs: DataFrame, words: int) -> DataFrame:
+    """The full shingle set of every text."""
+
+    def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingle_set(hashes, words).tobytes() for hashes in word_hashes(utf8_values(batch))]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    return map_batches(docs, with_sets, "doc_id long, shingles binary")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -167,7 +172,9 @@ def near_duplicates(
     sets = sets.dropDuplicates(["doc_id"])
     found = stored(clouds(sets).select(F.col("node").alias("doc_id"), F.col("component").alias("cloud")), "clouds")
     members = stored(found.join(sets.select("doc_id", "n_shingles"), "doc_id"), "cloud-members")
-    groups = components(links_within(docs, members, words, percent))
+    # Only documents in clouds are read again; their sets are never stored.
+    sets_of = lambda ids: shingles_of(docs.join(ids, "doc_id", "left_semi"), words)
+    groups = components(links_within(members, sets_of, percent))
     grouped = classes.join(groups, classes.first_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
     )
