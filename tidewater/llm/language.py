@@ -9,12 +9,13 @@ A temperature fitted on texts set aside turns the scores into honest probabiliti
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import map_batches, table
@@ -147,8 +148,19 @@ def fit(labelled: DataFrame, most_texts: int = FIT_TEXTS) -> Model:
     return model
 
 
+def language_of(model: Model) -> Callable[[str], Column]:
+    """A function of a text column that gives lang_pred and score as a struct, as ``identify``."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+
+    # Else Spark would run it once for each place where the result is used.
+    return F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """Adds lang_pred and score to ``doc_id`` of every row; only the whole text is looked at.
+    """Gives lang_pred and score for the ``doc_id`` of every row; the whole text is looked at.
 
     A null text and one without any letter are ``und`` with score 0. Repeated rows get the same
     answer; other columns are left out.
@@ -165,7 +177,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), predict, "doc_id long, lang_pred string, score double")
 
 
-def held_out(doc_id: str, folds: int) -> F.Column:
+def held_out(doc_id: str, folds: int) -> Column:
     """Remainder of the id's checksum, by which documents are dealt into ``folds`` parts."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import small_side, stored, table
@@ -26,14 +26,14 @@ BASE32_HEX = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def base32_sha1(value) -> F.Column:
+def base32_sha1(value) -> Column:
     """SHA-1 of a binary column in upper-case base32: 20 bits at a time from its hex digits."""
     digits = F.sha1(value)
     parts = [F.lpad(F.conv(F.substring(digits, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
     return F.translate(F.concat(*parts), BASE32_HEX, BASE32)
 
 
-def header_text(column) -> F.Column:
+def header_text(column) -> Column:
     """A value for a header line: no control characters, and null as empty."""
     return F.coalesce(F.regexp_replace(column.cast("string"), r"[\x00-\x1f\x7f]", " "), F.lit(""))
 
