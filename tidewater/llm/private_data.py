@@ -168,7 +168,7 @@ def decided(rows: DataFrame) -> DataFrame:
     base = F.filter("found", lambda span: span.base)
     more = F.filter("found", accepted)
     free = F.filter(more, lambda span: ~F.exists(
-        F.filter("found", lambda other: other.base | accepted(other) & ((other.start < span.start) | (other.start == span.start) & (other.kind < span.kind)))),
+        F.filter("found", lambda other: other.base | (accepted(other) & ((other.start < span.start) | (other.start == span.start) & (other.kind < span.kind)))),
         lambda other: (other.start < span.end) & (span.start < other.end),
     ))
     return rows.withColumn("spans", F.array_sort(F.transform(F.concat(base, free), plain))).drop("found")
