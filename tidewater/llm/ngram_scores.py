@@ -29,7 +29,7 @@ BITS = 56
 END = np.uint64(0x5EED)  # stands for the end of a text, and for what precedes its first word
 
 # Neighbouring ids in a block, and documents that each shard stands for.
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 SHARD_DOCS = 4000
 
 # Levels of a halving of a relative frequency that the mixture weights are learned on.
@@ -53,15 +53,20 @@ def words_and_pairs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray,
 
 
 def packed(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as differences, in as few bytes each as the largest needs."""
+    """Sorted hashes as differences, in as few bytes each as the largest needs.
+
+    All lowest bytes come first and the highest last, since these are mostly zero and compress.
+    """
     steps = np.diff(hashes, prepend=np.uint64(0))
     width = max(1, math.ceil(int(steps.max()).bit_length() / 8))
-    return bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    return bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
-    return np.cumsum(np.pad(steps, ((0, 0), (0, 8 - data[0]))).view(np.uint64).ravel(), dtype=np.uint64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, : data[0]] = planes.T
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def shard_edges(shards: int) -> np.ndarray:
@@ -95,7 +100,7 @@ def block_parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
             texts.append(text)
             marks.append(learned)
             size += len(text or b"")
-            if size > 16_000_000:  # what has gathered of a block is a part of it; shards join them
+            if size > 8_000_000:  # what has gathered of a block is a part of it; shards join them
                 yield from (parts(key, *value) for key, value in waiting.items())
                 waiting, size = {}, 0
     yield from (parts(key, *value) for key, value in waiting.items())
