@@ -142,7 +142,7 @@ def with_totals(docs: DataFrame, totals: DataFrame) -> DataFrame:
     )
     asking = docs.select("block", F.lit(None).cast("long").alias("shard"), F.lit(None).cast("binary").alias("totals"), "doc_id", "text")
     return (
-        answers.join(asking.select("block").distinct(), "block", "left_semi").unionByName(asking)
+        answers.unionByName(asking)
         .repartition("block").sortWithinPartitions("block", F.col("shard").asc_nulls_last())
         .select("block", "totals", "doc_id", F.col("text").cast("binary").alias("text"))
     )
@@ -254,6 +254,7 @@ def score(docs: DataFrame) -> DataFrame:
     and repeated rows are counted and scored each.
     """
     aside = F.coalesce("aside", F.lit(False)) & F.coalesce("learned", F.lit(False))
+    # Odd blocks hold what is set aside, and are as large as the others.
     block = F.floor(F.coalesce("doc_id", F.lit(0)) / F.when(aside, 6 * BLOCK_IDS).otherwise(BLOCK_IDS)) * 2 + aside.cast("long")
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learned", F.lit(False)).alias("learned"), aside.alias("aside"), block.alias("block")
@@ -267,7 +268,7 @@ def score(docs: DataFrame) -> DataFrame:
     )
     sums = totals.agg(F.coalesce(F.sum("types"), F.lit(0)).alias("types"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).head()
     types, tokens = sums.types, sums.tokens
-    cells = with_totals(docs.where("aside"), totals).mapInArrow(lambda batches: deleted_estimates(batches, tokens), "cell long, n long")
+    cells = with_totals(docs.where("aside"), totals.where("block % 2 = 1")).mapInArrow(lambda batches: deleted_estimates(batches, tokens), "cell long, n long")
     weights = mixture_weights([tuple(row) for row in cells.groupBy("cell").agg(F.sum("n")).collect()], types)
     scores = with_totals(docs, totals).mapInArrow(lambda batches: score_blocks(batches, weights, tokens, types), SCORES)
     return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
