@@ -22,7 +22,7 @@ TOPIC_MARKS = {"tables": (" | ",), "code": (' = "', "();", "{\n"), "contacts": (
 TARGETS = {
     "source": {"src0": 0.25, REST: 0.75},
     "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.10, REST: 0.05},
-    "topic": {"tables": 0.05, "code": 0.05, "contacts": 0.05, "markup": 0.02, REST: 0.83},
+    "topic": {"tables": 0.03, "code": 0.01, "contacts": 0.03, "markup": 0.02, REST: 0.91},
 }
 DRAWS = 1 << 52
 

@@ -37,8 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Pieces of text whose ids a worker remembers, and characters that it looks at together.
-CACHE_PIECES = 600_000
-TOGETHER = 8_000_000
+CACHE_PIECES = 200_000
+TOGETHER = 3_000_000
 
 # Pre-tokens of more bytes get a queue of their own.
 LONG = 200
