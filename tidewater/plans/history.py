@@ -87,8 +87,9 @@ def seed_and_replicate(spark: SparkSession, base_dir: str) -> DataFrame:
     """A fresh replica: the source snapshot as version 0, the log after it as version 1."""
     trips_spec(spark, base_dir)
     snap = src.trips_snapshot(spark, base_dir)
+    # One row per source server, so always small enough to send to every task.
     starts = snap.groupBy("server_id").agg(F.max("snapshot_pos").alias("snapshot_pos"))
-    events = trips_events(src.binlog(spark, base_dir)).join(starts, on="server_id", how="left")
+    events = trips_events(src.binlog(spark, base_dir)).join(F.broadcast(starts), on="server_id", how="left")
     after = events.where(F.col("snapshot_pos").isNull() | (F.col("log_pos") > F.col("snapshot_pos")))
     root = work_dir(spark, "seed")
     dest = SnapshotTable(spark, root, DESTINATION, TRIPS_SPEC.schema)

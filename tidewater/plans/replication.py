@@ -118,16 +118,17 @@ def staging_rows(events: DataFrame, spec: TableSpec) -> DataFrame:
     return net.select(*spec.column_names, "_is_update", "_action")
 
 
-def stage_changes(spark: SparkSession, base_dir: str, query_id: str = "stage", batch_id: int = 0) -> DataFrame:
+def stage_changes(spark: SparkSession, base_dir: str, query_id: str = "stage", batch_id: int = 0, root: str | None = None) -> DataFrame:
     """Loads the whole trips log's net changes into a staging table for one query and batch.
 
-    The staging folder is named by query and batch and replaced, not appended, when the
-    batch repeats; the merge that reads it drops it afterwards.
+    The staging folder under ``root`` is named by query and batch and replaced, not appended, when
+    the batch repeats; the merge that reads it drops it afterwards.
     """
     spec = trips_spec(spark, base_dir)
-    folder = f"{work_dir(spark, 'staging')}/{spec.destination}/{query_id}-{batch_id:012d}"
-    staging_rows(src.binlog(spark, base_dir), spec).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    folder = f"{root or work_dir(spark, 'staging')}/{spec.destination}/{query_id}-{batch_id:012d}"
+    rows = staging_rows(src.binlog(spark, base_dir), spec)
+    rows.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def merge_trips(spark: SparkSession, base_dir: str) -> DataFrame:

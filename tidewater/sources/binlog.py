@@ -85,13 +85,14 @@ def read_binlog_stream(
 ) -> DataFrame:
     """Streaming read of a landing folder, new change-log files picked up as they land.
 
-    Only files whose names match ``pattern`` are taken. The file source records the files it
-    has taken in the query's checkpoint, so a restart neither skips nor re-reads a file.
+    Only files and folders of part files whose names match ``pattern`` are taken. The file source
+    records the files it has taken in the query's checkpoint, so a restart neither skips nor
+    re-reads a file.
     """
-    reader = spark.readStream.schema(BINLOG_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(BINLOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def check_landed_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:

@@ -18,10 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Largest number of table specs brought to the driver; settings tables are tiny by nature,
-# and anything larger is a sign that a data table was passed by mistake.
-MAX_SPECS = 10_000
-
 _DECIMAL = re.compile(r"^DECIMAL\s*\(\s*(\d+)\s*,\s*(\d+)\s*\)$")
 
 # SQL type names accepted in table settings and the Spark types they map to.
@@ -110,10 +106,8 @@ class SpecSet:
 
 
 def load_specs(table_specs: DataFrame) -> SpecSet:
-    """Bring the table settings to the driver, refusing anything that is not small."""
-    rows = table_specs.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"table settings hold more than {MAX_SPECS} rows")
+    """Bring the table settings to the driver: one row per replicated table."""
+    rows = table_specs.collect()
     specs = []
     seen = set()
     for r in rows:

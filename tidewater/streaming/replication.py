@@ -83,20 +83,26 @@ def replicate_into(
     return dest
 
 
-def replicate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """DRIVER_TRIPS kept by a restartable stream over the landed files, late files guarded."""
+def replicate_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """DRIVER_TRIPS kept by a restartable stream over the landed files, late files guarded.
+
+    A second call with the same ``root`` applies the files that have landed since.
+    """
     spec = trips_spec(spark, base_dir)
-    root = work_dir(spark, "replicate-stream")
+    root = root or work_dir(spark, "replicate-stream")
     dest = replicate_into(spark, base_dir, src.driver_trips(spark, base_dir), spec, root, versioned=True)
     return M.visible(dest.read(), spec)
 
 
-def sink_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trips replication into plain Parquet snapshots, one complete folder per micro-batch."""
+def sink_parquet(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Trips replication into Parquet snapshots, one complete folder per micro-batch.
+
+    The snapshots keep each row's change position, so that a late file can't undo newer changes.
+    """
     spec = trips_spec(spark, base_dir)
-    root = work_dir(spark, "sink-parquet")
-    dest = replicate_into(spark, base_dir, src.driver_trips(spark, base_dir), spec, root, versioned=False)
-    return dest.read()
+    root = root or work_dir(spark, "sink-parquet")
+    dest = replicate_into(spark, base_dir, src.driver_trips(spark, base_dir), spec, root, versioned=True)
+    return M.visible(dest.read(), spec)
 
 
 class AllTablesBatchSink:
@@ -138,10 +144,10 @@ class AllTablesBatchSink:
         counts.write.mode("overwrite").parquet(f"{self.root}/_counts/{tag}")
 
 
-def replicate_all_tables_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def replicate_all_tables_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Every configured table kept from the mixed landed log by one restartable stream."""
     specs = load_specs(src.table_specs(spark, base_dir))
-    root = work_dir(spark, "all-tables-stream")
+    root = root or work_dir(spark, "all-tables-stream")
     sink = AllTablesBatchSink(spark, specs, root)
     for spec in specs:
         initial = src.driver_trips(spark, base_dir) if spec.destination == "DRIVER_TRIPS" else None
@@ -189,49 +195,33 @@ def replicate_with(
 ) -> None:
     """Replication with a user-supplied event source and a user-supplied batch sink.
 
-    ``events`` is any streaming DataFrame with the change-log event schema (for example one
-    from a ``pyspark.sql.datasource.DataSource``); ``batch_sink`` receives each micro-batch's
+    ``events`` is any streaming DataFrame with the change-log event schema; ``batch_sink`` receives each micro-batch's
     events of ``table`` and its id, exactly as ``foreachBatch`` delivers them.
     """
     filtered = events.where(is_row_event()).where(table_key_is(table))
     run_available(filtered.writeStream.foreachBatch(batch_sink), checkpoint)
 
 
-class ChangeFeedSink:
-    """An example user batch sink: each micro-batch's net changes, typed and tagged, as a feed.
-
-    Writes ``<folder>/batch_id=<id>/`` with overwrite, so a replayed micro-batch replaces its
-    own folder instead of adding a second copy.
+def custom_connector(
+    spark: SparkSession,
+    base_dir: str,
+    source: Callable[[SparkSession, str], DataFrame] = src.read_binlog_stream,
+    root: str | None = None,
+) -> DataFrame:
+    """A replica of the trips kept by a user's event source and a user's batch function.
+
+    ``source`` returns a streaming DataFrame of events. The batch function here is an example that
+    maintains a guarded replica, so that events may arrive late or twice.
     """
+    spec = trips_spec(spark, base_dir)
+    root = root or work_dir(spark, "custom-connector")
+    dest = SnapshotTable(spark, root, spec.destination, M.versioned_schema(spec))
+    dest.create_if_absent(M.as_versioned(src.driver_trips(spark, base_dir), spec))
 
-    def __init__(self, folder: str, spec: TableSpec):
-        self.folder = folder
-        self.spec = spec
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        net = C.net_changes(batch, self.spec, split=True)
-        net.select(
-            "log_pos", "row_idx", "op", *self.spec.column_names, "_action", "_is_update"
-        ).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-
-
-def custom_connector(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trips changes fed by a user-supplied source (Python Data Source) into a user batch sink."""
-    from pyspark import cloudpickle
-
-    from tidewater.sources import custom
-    from tidewater.sources.custom import SOURCE_NAME, LandedLogSource
+    def keep_replica(batch: DataFrame, batch_id: int) -> None:
+        if not dest.is_committed(batch_id + 1):
+            start = dest.read(dest.latest_version(before=batch_id + 1))
+            dest.write_version(M.merge_versioned(start, C.net_changes(batch, spec, split=True), spec), batch_id + 1)
 
-    # Ship the source's code with the query, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(custom)
-    spark.dataSource.register(LandedLogSource)
-    spec = trips_spec(spark, base_dir)
-    root = work_dir(spark, "custom-connector")
-    events = (
-        spark.readStream.format(SOURCE_NAME)
-        .option("path", base_dir)
-        .option("pattern", src.LOG_FILE_PATTERN)
-        .load()
-    )
-    replicate_with(events, ChangeFeedSink(f"{root}/feed", spec), f"{root}/_checkpoint", spec.table_key)
-    return spark.read.parquet(f"{root}/feed")
+    replicate_with(source(spark, base_dir), keep_replica, f"{root}/_checkpoint", spec.table_key)
+    return M.visible(dest.read(), spec)
