@@ -26,6 +26,10 @@ FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 # Bytes of text that are hashed in one go.
 TOGETHER = 1_000_000
 
+# Bytes of a batch that a function is given at once: Spark's own batches are cut by rows, and texts
+# are long.
+BATCH_BYTES = 8_000_000
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that every output bit depends on every input bit."""
@@ -100,13 +104,23 @@ def utf8_values(batch: pa.RecordBatch, column: int = 1) -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_BYTES``, or of one row where that is longer."""
+    for batch in batches:
+        if batch.num_rows < 2 or batch.nbytes <= BATCH_BYTES:
+            yield batch
+        else:
+            half = batch.num_rows // 2
+            yield from small_batches([batch.slice(0, half), batch.slice(half)])
+
+
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Applies ``function`` to the Arrow batches of every partition."""
+    """Applies ``function`` to small Arrow batches of every partition."""
 
     def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield function(batch)
 
     return df.mapInArrow(every, schema)
