@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import image_for, is_row_event, n_rows, op_code, table_key
+from tidewater.functions.columns import is_row_event, n_rows, op_code, table_key
 
 EVENT_COLUMNS = [
     "log_pos",
@@ -105,12 +105,12 @@ def envelope(flat: DataFrame) -> DataFrame:
     )
 
 
-def label_table_key(flat: DataFrame) -> DataFrame:
-    return flat.select("log_pos", "row_idx", table_key().alias("table_key"))
+def label_table_key(events: DataFrame) -> DataFrame:
+    """The table key of every change, one log position counted once.
 
-
-def with_image(flat: DataFrame) -> DataFrame:
-    """Adds ``table_key``, ``op`` and ``image`` (the image that carries each change)."""
-    return flat.withColumn("table_key", table_key()).withColumn("op", op_code()).withColumn(
-        "image", image_for()
+    Changes are numbered from the event's row count, so no row image is shuffled.
+    """
+    counted = events.where(is_row_event()).select("log_pos", table_key().alias("table_key"), n_rows().alias("n")).distinct()
+    return counted.where("n > 0").select(
+        "log_pos", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("row_idx"), "table_key"
     )

@@ -54,7 +54,7 @@ def envelope(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_key_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each change labelled with the stream key of its source table."""
-    return E.label_table_key(E.flatten(src.binlog(spark, base_dir)))
+    return E.label_table_key(src.binlog(spark, base_dir))
 
 
 def row_image(spark: SparkSession, base_dir: str) -> DataFrame:
