@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Pieces of text whose ids a worker remembers, and characters that it looks at together.
-CACHE_PIECES = 200_000
+CACHE_PIECES = 400_000
 TOGETHER = 3_000_000
 
 # Pre-tokens of more bytes get a queue of their own.
@@ -84,6 +84,7 @@ class BytePairCoder:
         self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.names = {rank: str(rank) for rank in self.tokens}
+        self.ids = {rank: rank for rank in self.tokens}  # one object for each id, however often it is remembered
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, tuple[int, ...]] = {}
         joins = {
@@ -161,8 +162,8 @@ class BytePairCoder:
         top |= put(np.arange(len(token)))
         while top:
             word = (top & -top).bit_length() - 1
-            at = np.unique(np.concatenate(buckets.pop(word)))
-            at = at[current[at] >> 8 == word]  # else the pair has changed since it was queued
+            at = np.concatenate(buckets.pop(word))
+            at = np.sort(at[current[at] >> 8 == word])  # else the pair has changed since it was queued
             top ^= 1 << word
             if not len(at):
                 continue
@@ -183,7 +184,7 @@ class BytePairCoder:
             top |= put(np.concatenate([at, left]))
         kept = token >= 0
         counts = np.add.reduceat(kept, ends - sizes) if len(pieces) else np.empty(0, int)
-        ids = token[kept].tolist()
+        ids = [*map(self.ids.__getitem__, token[kept].tolist())]
         stops = np.cumsum(counts).tolist()
         return [tuple(ids[i:j]) for i, j in zip([0, *stops], stops)]
 
@@ -198,13 +199,19 @@ class BytePairCoder:
         first, *others = text.split(" ")
         return [first, *map(" ".__add__, others)]
 
+    def parts(self, piece: str) -> list[str]:
+        """The piece's pre-tokens; plain words are one, which needs no pattern."""
+        return [piece] if piece.isascii() and piece.lstrip(" ").isalpha() else self.split(piece)
+
     def learn(self, pieces: set[str]) -> None:
-        """Finds the ids of pieces that aren't known yet."""
-        new = [piece for piece in pieces if piece not in self.known]
+        """Finds the ids of pieces that aren't known yet.
+
+        Where too many are known, those that come up again now stay and the others go.
+        """
+        new = list(pieces.difference(self.known))
         if len(self.known) + len(new) > CACHE_PIECES:
-            self.known.clear()
-            new = list(pieces)
-        parts = [self.split(piece) for piece in new]
+            self.known = {piece: self.known[piece] for piece in pieces.intersection(self.known)}
+        parts = [*map(self.parts, new)]
         words = {part: part.encode() for part in set(chain.from_iterable(parts))}
         ids = {part: (self.ranks[word],) for part, word in words.items() if word in self.ranks}
         short = [part for part, word in words.items() if part not in ids and len(word) <= LONG]
