@@ -25,3 +25,15 @@ def test_nulls_unknown_values_and_empty_tables(spark):
     assert {r.source: round(r.probability, 6) for r in got.where("source = 'a'").collect()} == {"a": 1.0}
     assert mixing.mix(docs.limit(0), {"source": {"a": 1.0}}).count() == 0
     assert mixing.topic(F.lit(None).cast("string")) is not None
+
+
+def test_one_rare_value_leaves_the_sample_of_the_others(spark):
+    targets = {"lang": {"en": 0.7, "de": 0.25, "*": 0.05}}
+    rows = [(i, "en" if i % 2 else "de", 100) for i in range(2000)]
+    schema = "doc_id long, lang string, tokens long"
+    sample = lambda rows: {r.doc_id: r.repeats for r in mixing.mix(spark.createDataFrame(rows, schema), targets).where("sampled").collect()}
+    before, after = sample(rows), sample([*rows, (2000, None, 100)])
+    # The rare document fills its own 5 % by repeats; the others give up that much and no more.
+    assert abs(after.pop(2000) - 0.05 * 2001) <= 1
+    assert set(after) <= set(before) and len(after) > 0.93 * len(before)
+    assert abs(sum(before.values()) - 2000) < 100 and abs(sum(after.values()) - 0.95 * 2001) < 100

@@ -2,7 +2,9 @@
 
 Target shares are known for each property by itself, not for their combinations. Iterative
 proportional fitting ("raking") finds the weights that meet all of them at once and change the
-corpus least. Each document is then kept with a probability in proportion to its weight.
+corpus least. The sample has a stated size. A document is in it as often as its weight asks: with a
+weight below one perhaps, with a larger one several times. A rare value that has to fill a large
+share so repeats its own documents and doesn't push out the others.
 """
 
 from __future__ import annotations
@@ -66,16 +68,22 @@ def rake(cells: dict[tuple[str, ...], float], targets: list[dict[str, float]], r
     return weights
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]], token_col: str = "tokens", id_col: str = "doc_id", seed: int = 1) -> DataFrame:
-    """Adds weight, probability and sampled to every row.
+def mix(
+    docs: DataFrame, targets: dict[str, dict[str, float]], token_col: str = "tokens", id_col: str = "doc_id", seed: int = 1, size: float = 1.0
+) -> DataFrame:
+    """Adds weight, probability, repeats and sampled to every row.
+
+    The sample has about ``size`` times the tokens of ``docs``, repeats counted. A row is in it
+    ``repeats`` times: the whole part of weight times ``size``, and once more with the rest as
+    probability. ``probability`` is that of being in it at all, and ``sampled`` tells whether it is.
 
     ``targets`` has shares per column; every positive share counts, and values that aren't named,
     null too, fall under ``*`` (share 0 if missing). The driver sees one sum per combination of
-    named values. The largest weight has probability 1. The draw depends on the id and the seed
-    alone, so that repeated rows are kept or left together. Columns of the new names are replaced.
+    named values. The draw depends on the id and the seed alone, so that repeated rows are kept or
+    left together. Columns of the new names are replaced.
     """
     targets = {name: {REST: 0.0, **shares} for name, shares in targets.items()}
-    docs = docs.drop("weight", "probability", "sampled")
+    docs = docs.drop("weight", "probability", "repeats", "sampled")
 
     def named(name: str) -> Column:
         value = F.col(name).cast("string")
@@ -86,13 +94,14 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]], token_col: str =
     weights = rake({tuple(key.split("\x01")): size for key, size in sizes.items()}, list(targets.values()))
     if not weights:
         weights = {("",): 1.0}
-    most = max(weights.values()) or 1.0
     pairs = [F.lit(x) for key, weight in weights.items() for x in ("\x01".join(key), float(weight))]
     draw = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(DRAWS)) / DRAWS
+    times = F.col("weight") * size
     return (
         docs.withColumn("weight", F.element_at(F.create_map(*pairs), cell))
-        .withColumn("probability", F.col("weight") / most)
-        .withColumn("sampled", draw < F.col("probability"))
+        .withColumn("probability", F.least(times, F.lit(1.0)))
+        .withColumn("repeats", F.floor(times) + (draw < times - F.floor(times)).cast("long"))
+        .withColumn("sampled", F.col("repeats") > 0)
     )
 
 
