@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, base_dir)`` and returns the documents for the next one. ``run``
 writes what a stage returns as Parquet in the shared folder and hands the next stage what it reads
-there, so that a lost executor costs no finished stage.
+there, so that a lost executor costs no finished stage. ``repeats`` says how often a document goes
+into the training set; its text is stored and encoded once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import language, mixing, near_dedup, private_data, rank_bpe
 from tidewater.llm.texts import stored, table
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "repeats")
 
 # Documents whose language is less certain than this go.
 LEAST_CERTAIN = 0.5
@@ -23,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Sets every document's language; those without a clear one go."""
     found = language.language_of(language.fit(docs))
     docs = docs.withColumn("found", found("text")).where(F.col("found.lang_pred") != language.UNKNOWN)
-    return docs.where(F.col("found.score") >= LEAST_CERTAIN).withColumn("lang", F.col("found.lang_pred")).select(*COLUMNS)
+    docs = docs.where(F.col("found.score") >= LEAST_CERTAIN)
+    return docs.withColumns({"lang": F.col("found.lang_pred"), "repeats": F.lit(1).cast("long")}).select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,15 +40,15 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Samples documents so that sources, languages and topics have their target shares."""
+    """Samples documents so that sources, languages and topics have their target shares, repeats counted."""
     text = F.col("text")
     rows = docs.withColumns({"topic": mixing.topic(text), "tokens": mixing.tokens(text)})
     return mixing.mix(rows, mixing.TARGETS).where("sampled").select(*COLUMNS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of every document."""
-    return rank_bpe.encode(docs, rank_bpe.read_ranks())
+    """The token ids of every document, and how often it counts."""
+    return rank_bpe.encode(docs, rank_bpe.read_ranks(), keep=("repeats",))
 
 
 STAGES = [

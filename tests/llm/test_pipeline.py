@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidewater.llm import rank_bpe
@@ -21,6 +22,18 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
     assert counts[0] >= counts[1] > 0.97 * counts[0] and counts[1] > counts[2] == counts[3] > counts[4] == counts[5] > 0
 
 
+def test_redacted_contacts_keep_their_share_and_push_out_no_others(spark, data_dir):
+    # Made-up addresses and numbers.
+    contacts = ["write to jo.doe@example.com soon", "call +1 (555) 010-4477 today"]
+    rows = [(i, contacts[i % 2] if i < 10 else "nothing but plain prose here", "en", "src0", 30, 1) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, repeats long")
+    mixed = corpus_pipeline.mix_to_targets(spark, corpus_pipeline.redact_private_data(spark, docs, data_dir), data_dir)
+    encoded = corpus_pipeline.encode_texts(spark, mixed, data_dir)
+    repeats = {r.doc_id: r.repeats for r in encoded.select("doc_id", "repeats").collect()}
+    assert mixed.where(F.col("text").contains("@") | F.col("text").contains("555")).isEmpty()
+    assert 30 <= sum(repeats.get(i, 0) for i in range(10)) <= 50 and len(repeats) > 900
+
+
 def test_token_ids_equal_the_library(spark, tmp_path):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_bpe.read_ranks().splitlines())}
     library = tiktoken.Encoding("test", pat_str=rank_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -17,8 +17,11 @@ from tidewater.llm.texts import table
 # All values of a property that the targets don't name share one target.
 REST = "*"
 
-# Marks by which a text's topic is told, in order; the first that it holds decides.
-TOPIC_MARKS = {"tables": (" | ",), "code": (' = "', "();", "{\n"), "contacts": ("@", "+1 ("), "markup": ("###", "***")}
+# Marks by which a text's topic is told, in order; the first that it holds decides. Redacted texts
+# have tags in place of their contacts.
+TOPIC_MARKS = {
+    "tables": (" | ",), "code": (' = "', "();", "{\n"), "contacts": ("@", "+1 (", "<EMAIL>", "<PHONE>"), "markup": ("###", "***")
+}
 
 # Shares of tokens in the mixture.
 TARGETS = {

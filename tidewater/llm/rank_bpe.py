@@ -253,8 +253,10 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, rank_lines: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text, as ``id_col`` and ``token_ids``.
+def encode(
+    docs: DataFrame, rank_lines: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Token ids of every whole text, as ``id_col`` and ``token_ids``, then the columns of ``keep``.
 
     A null text counts as empty and gives no ids. Repeated rows are encoded each; other columns
     are left out.
@@ -263,11 +265,11 @@ def encode(docs: DataFrame, rank_lines: bytes, id_col: str = "doc_id", text_col:
     def ids_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = list(coder(rank_lines).encode_all(text.as_py() or "" for text in batch.column(1)))
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(ids, pa.list_(pa.int32()))], [id_col, "token_ids"]
+            [batch.column(0), pa.array(ids, pa.list_(pa.int32())), *batch.columns[2:]], [id_col, "token_ids", *keep]
         )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(id_col, text_col), ids_of, f"`{id_col}` {kind}, token_ids array<int>")
+    kind = lambda name: f"`{name}` {docs.schema[name].dataType.simpleString()}"
+    return map_batches(docs.select(id_col, text_col, *keep), ids_of, ", ".join([kind(id_col), "token_ids array<int>", *map(kind, keep)]))
 
 
 def decode(encoded: DataFrame, rank_lines: bytes, id_col: str = "doc_id") -> DataFrame:
