@@ -29,9 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps one row of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by a number of their own. So a row with a null id stays unless it is a copy,
+    and rows of equal id and text become one, blank ones too. Other blank texts are no copies.
+    """
+    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_dedup.near_duplicates(rows, id_col="row_id").withColumnRenamed("doc_id", "row_id")
+    ids = rows.select("row_id", "doc_id", F.xxhash64("text").alias("text_key"))
+    blank = F.col("n_shingles") == 0
+    group = [F.when(~blank, F.col("component_id")), F.when(blank, F.col("doc_id")), F.when(blank, F.col("text_key"))]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    kept = groups.join(ids, "row_id").groupBy(*group).agg(first.alias("first")).select("first.row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -22,6 +22,19 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
     assert counts[0] >= counts[1] > 0.97 * counts[0] and counts[1] > counts[2] == counts[3] > counts[4] == counts[5] > 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, data_dir):
+    text = lambda i: " ".join(f"word{i}x{k}" for k in range(40))
+    ids_and_texts = [
+        (1, text(1)), (1, text(1)), (2, text(1)), (3, text(3)), (3, text(4)), (None, text(5)), (None, text(5)), (None, text(6)), (None, text(3)),
+        (7, ""), (7, ""), (8, ""), (8, None), (None, None), (None, None),
+    ]
+    rows = [(i, text, "en", "src0", 1, 1) for i, text in ids_and_texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, repeats long")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, data_dir).collect()]
+    want = [(1, text(1)), (3, text(3)), (3, text(4)), (None, text(5)), (None, text(6)), (7, ""), (8, ""), (8, None), (None, None)]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_redacted_contacts_keep_their_share_and_push_out_no_others(spark, data_dir):
     # Made-up addresses and numbers.
     contacts = ["write to jo.doe@example.com soon", "call +1 (555) 010-4477 today"]
