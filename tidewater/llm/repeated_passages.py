@@ -5,7 +5,8 @@ row per word. Instead, shorter runs of words, the anchors, are hashed only at pl
 modulo ``PERIOD`` lies in ``COVER``. Every remainder is a difference of two members of ``COVER``, so
 two equal windows, wherever they start, hold an equal anchor at the same distance from their starts.
 
-Anchors that occur once end there. Around the others, all windows are hashed and compared whole.
+Anchors that only one document has end there. Around the others, all windows are hashed and compared
+whole, but for texts that are copies of another from end to end, which need no windows.
 Equal hashes meet by sorting in ranges of (hash, document), so that a passage which a third of the
 documents share is spread over many tasks; no pairs of documents are made.
 """
@@ -27,6 +28,9 @@ COVER = (1, 5, 11, 24, 25, 27)
 
 WINDOW = 50
 
+# Stands for all windows of a text, where a smaller document has the whole text.
+WHOLE = -1
+
 # Stands for a null id, so that such documents come last.
 NO_ID = 2**63 - 1
 
@@ -59,23 +63,17 @@ def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
 
 
 def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key those with an equal neighbour, without the key.
+    """Of rows sorted by key and document those whose key several documents have, without the key.
 
-    The first and last row stay as well, as their neighbours may be in other partitions.
+    What touches the edge of a batch stays as well, as it may go on in another.
     """
-    last, last_stays = None, True
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = batch if last is None else pa.concat_batches([last, batch])
-        key = rows.column(0).to_numpy()
-        equal = key[1:] == key[:-1]
-        stays = np.concatenate([[last_stays], equal])
-        stays[:-1] |= equal
-        yield rows.slice(0, len(key) - 1).filter(pa.array(stays[:-1])).select([1, 2, 3])
-        last, last_stays = rows.slice(len(key) - 1), stays[-1]
-    if last is not None:
-        yield last.select([1, 2, 3])
+        if batch.num_rows:
+            key, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
+            stays = doc[cuts[:-1]] != doc[cuts[1:] - 1]
+            stays[[0, -1]] = True
+            yield batch.filter(pa.array(np.repeat(stays, np.diff(cuts)))).select([1, 2, 3])
 
 
 def windows(docs: DataFrame, window: int) -> DataFrame:
@@ -159,8 +157,9 @@ def cut(window: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         for text, starts in zip(utf8_values(batch, 1), batch.column(2)):
             words = (text or b"").split()
             change = np.zeros(len(words) + 1, np.int64)
-            if starts.is_valid:
+            if starts.is_valid and len(words) >= window:
                 at = np.unique(starts.values.to_numpy())
+                at = np.arange(len(words) - window + 1) if at[0] == WHOLE else at
                 change[at] += 1
                 change[at + window] -= 1
             gone = np.cumsum(change)[:-1] > 0
@@ -190,9 +189,11 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.hash("text").alias("version"), "text"
     )
     row = ["doc_id", "version"]
-    places = anchors(docs, window).repartitionByRange("key", *row).sortWithinPartitions("key").mapInArrow(repeated, f"{ROW}, place int")
-    places = stored(places.groupBy(*row).agg(F.collect_list("place").alias("places")), "shared-anchors")
-    starts = starts_held_before(windows(docs.join(places, row), window))
+    whole = docs.select(F.xxhash64("text").alias("key"), F.col("version").alias("check"), *row, F.lit(WHOLE).alias("start"))
+    copies = starts_held_before(whole)
+    places = anchors(docs, window).repartitionByRange("key", *row).sortWithinPartitions("key", *row).mapInArrow(repeated, f"{ROW}, place int")
+    places = places.groupBy(*row).agg(F.collect_list("place").alias("places")).join(copies, row, "left_anti")
+    starts = starts_held_before(windows(docs.join(stored(places, "shared-anchors"), row), window)).union(copies)
     starts = starts.groupBy(*row).agg(F.collect_list("start").alias("starts"))
     kept = map_batches(
         docs.join(starts, row, "left").select("doc_id", "text", "starts"), cut(window), "doc_id long, n_words long, n_removed long, text string"
