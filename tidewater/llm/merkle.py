@@ -62,7 +62,9 @@ def climbed(nodes: DataFrame) -> DataFrame:
 
     Only the first row of a span has the top.
     """
-    slot, node, span = F.col("slot"), F.col("node"), Window.partitionBy("branch", F.shiftright("slot", LEVELS)).orderBy("slot")
+    # A column of its own, so that all levels share one exchange and one sort.
+    nodes = nodes.withColumn("span", F.shiftright("slot", LEVELS))
+    slot, node, span = F.col("slot"), F.col("node"), Window.partitionBy("branch", "span").orderBy("slot")
     levels = [f"level_{i}" for i in range(LEVELS)]
     for i, level in enumerate(levels):
         step = 2**i
@@ -88,7 +90,7 @@ def with_proofs(nodes: DataFrame, above: Callable[[DataFrame], DataFrame]) -> Da
     upper = above(tops) if tops.where("size > 1").isEmpty() else with_proofs(tops, above)
     upper = upper.select("branch", F.col("slot").alias("span"), F.col("path").alias("rest"), "subroot", "root")
     return (
-        low.drop("node").withColumn("span", F.shiftright("slot", LEVELS)).join(upper, ["branch", "span"])
+        low.drop("node").join(upper, ["branch", "span"])
         .withColumn("path", F.concat("path", "rest")).drop("span", "rest")
     )
 
