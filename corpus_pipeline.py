@@ -57,8 +57,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The token ids of every document, and how often it counts."""
-    return rank_bpe.encode(docs, rank_bpe.read_ranks(), keep=("repeats",))
+    """The token ids of every document, and how often it counts.
+
+    The coder remembers less than by default, since workers of earlier stages still hold memory.
+    """
+    return rank_bpe.encode(docs, rank_bpe.read_ranks(), keep=("repeats",), remembered=200_000, together=1_000_000)
 
 
 STAGES = [

@@ -23,14 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.language import held_out
-from tidewater.llm.texts import mix, stored, table, word_hashes
+from tidewater.llm.texts import leaving_no_memory, mix, small_batches, stored, table, word_hashes
 
 BITS = 56
 END = np.uint64(0x5EED)  # stands for the end of a text, and for what precedes its first word
 
 # Neighbouring ids in a block, and documents that each shard stands for.
 BLOCK_IDS = 2048
-SHARD_DOCS = 4000
+SHARD_DOCS = 2000
+
+# Bytes of a block's texts that are looked up at once.
+PORTION = 1_000_000
 
 # Levels of a halving of a relative frequency that the mixture weights are learned on.
 STEPS = 4
@@ -108,8 +111,7 @@ def block_parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
 
 def shard_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answers each block with the totals of its hashes; one more row has the shard's own sums."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for shard, group in groupby(rows, key=lambda row: row[0]):
+    for shard, group in groupby(rows_of(batches), key=lambda row: row[0]):
         asked: dict[int, list[np.ndarray]] = {}
         counts = []
         for _, block, hashes, own in group:
@@ -148,9 +150,24 @@ def with_totals(docs: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def portions(texts: list[bytes | None]) -> list[slice]:
+    """Neighbouring texts of about ``PORTION`` bytes together, or one longer text."""
+    sizes = np.cumsum([len(text or b"") for text in texts])
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // PORTION)) + 1).tolist(), len(texts)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in small_batches(batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
 def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per block: ids, tokens of each text, and per token its word and pair with their totals."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    """Per part of a block: ids, tokens of each text, and per token its word and pair with their totals.
+
+    Texts are hashed twice, first for the distinct hashes of the block, since only these are held for all
+    of it.
+    """
+    rows = rows_of(batches)
     for _, group in groupby(rows, key=lambda row: row[0]):
         answers, ids, texts = [], [], []
         for _, totals, doc_id, text in group:
@@ -159,10 +176,12 @@ def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             else:
                 ids.append(doc_id)
                 texts.append(text)
-        words, pairs, sizes = words_and_pairs(texts)
-        known, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+        parts = portions(texts)
+        known = np.unique(np.concatenate([np.unique(np.concatenate(words_and_pairs(texts[part])[:2])) for part in parts]))
         totals = np.frombuffer(b"".join(answers), np.int64)
-        yield ids, sizes, at[: len(words)], at[len(words) :], totals
+        for part in parts:
+            words, pairs, sizes = words_and_pairs(texts[part])
+            yield ids[part], sizes, np.searchsorted(known, words), np.searchsorted(known, pairs), totals
 
 
 def before_each(values: np.ndarray, sizes: np.ndarray, end: float) -> np.ndarray:
@@ -260,17 +279,17 @@ def score(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learned", F.lit(False)).alias("learned"), aside.alias("aside"), block.alias("block")
     )
     shards = max(8, math.ceil(docs.count() / SHARD_DOCS))
-    parts = docs.select("block", "text", "learned").mapInArrow(lambda batches: block_parts(batches, shards), PART)
+    parts = docs.select("block", "text", "learned").mapInArrow(leaving_no_memory(lambda batches: block_parts(batches, shards)), PART)
     totals = stored(
         parts.repartition(shards, "shard").sortWithinPartitions("shard", "block").select("shard", "block", "hashes", "counts")
-        .mapInArrow(shard_totals, "block long, shard long, totals binary, types long, tokens long"),
+        .mapInArrow(leaving_no_memory(shard_totals), "block long, shard long, totals binary, types long, tokens long"),
         "ngram-totals",
     )
     sums = totals.agg(F.coalesce(F.sum("types"), F.lit(0)).alias("types"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).head()
     types, tokens = sums.types, sums.tokens
-    cells = with_totals(docs.where("aside"), totals.where("block % 2 = 1")).mapInArrow(lambda batches: deleted_estimates(batches, tokens), "cell long, n long")
+    cells = with_totals(docs.where("aside"), totals.where("block % 2 = 1")).mapInArrow(leaving_no_memory(lambda batches: deleted_estimates(batches, tokens)), "cell long, n long")
     weights = mixture_weights([tuple(row) for row in cells.groupBy("cell").agg(F.sum("n")).collect()], types)
-    scores = with_totals(docs, totals).mapInArrow(lambda batches: score_blocks(batches, weights, tokens, types), SCORES)
+    scores = with_totals(docs, totals).mapInArrow(leaving_no_memory(lambda batches: score_blocks(batches, weights, tokens, types)), SCORES)
     return scores.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

@@ -18,7 +18,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -29,16 +29,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import map_batches, table
+from tidewater.llm.texts import leaving_no_memory, map_batches, small_batches, table
 
 # The pattern that cuts a text into pre-tokens, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces of text whose ids a worker remembers, and characters that it looks at together.
-CACHE_PIECES = 200_000
-TOGETHER = 1_000_000
+# Pieces of text whose ids a worker remembers, and characters that it looks at together. More of both
+# costs memory and saves time.
+REMEMBERED = 400_000
+TOGETHER = 3_000_000
 
 # Pre-tokens of more bytes get a queue of their own.
 LONG = 200
@@ -79,7 +80,8 @@ class RankQueue:
 class BytePairCoder:
     """Encodes and decodes by one rank file; remembers the ids of frequent pieces of text."""
 
-    def __init__(self, rank_lines: bytes) -> None:
+    def __init__(self, rank_lines: bytes, remembered: int = REMEMBERED, together: int = TOGETHER) -> None:
+        self.remembered, self.together = remembered, together
         pairs = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -209,7 +211,7 @@ class BytePairCoder:
         Where too many are known, those that come up again now stay and the others go.
         """
         new = list(pieces.difference(self.known))
-        if len(self.known) + len(new) > CACHE_PIECES:
+        if len(self.known) + len(new) > self.remembered:
             self.known = {piece: self.known[piece] for piece in pieces.intersection(self.known)}
         parts = [*map(self.parts, new)]
         words = {part: part.encode() for part in set(chain.from_iterable(parts))}
@@ -227,7 +229,7 @@ class BytePairCoder:
         for text in texts:
             waiting.append(self.cut(text))
             size += len(text)
-            if size >= TOGETHER:
+            if size >= self.together:
                 yield from self.look_up(waiting)
                 waiting, size = [], 0
         yield from self.look_up(waiting)
@@ -242,9 +244,9 @@ class BytePairCoder:
 
 
 @lru_cache(maxsize=2)
-def coder(rank_lines: bytes) -> BytePairCoder:
+def coder(rank_lines: bytes, remembered: int = REMEMBERED, together: int = TOGETHER) -> BytePairCoder:
     """One coder per worker process and rank file."""
-    return BytePairCoder(rank_lines)
+    return BytePairCoder(rank_lines, remembered, together)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -254,22 +256,27 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def encode(
-    docs: DataFrame, rank_lines: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()
+    docs: DataFrame, rank_lines: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = (),
+    remembered: int = REMEMBERED, together: int = TOGETHER,
 ) -> DataFrame:
     """Token ids of every whole text, as ``id_col`` and ``token_ids``, then the columns of ``keep``.
 
     A null text counts as empty and gives no ids. Repeated rows are encoded each; other columns
-    are left out.
+    are left out. Smaller ``remembered`` and ``together`` spare memory.
     """
 
-    def ids_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = list(coder(rank_lines).encode_all(text.as_py() or "" for text in batch.column(1)))
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(ids, pa.list_(pa.int32())), *batch.columns[2:]], [id_col, "token_ids", *keep]
-        )
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = coder(rank_lines, remembered, together)
+        for batch in small_batches(batches):
+            ids = list(code.encode_all(text.as_py() or "" for text in batch.column(1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.list_(pa.int32())), *batch.columns[2:]], [id_col, "token_ids", *keep]
+            )
+        code.known.clear()
 
     kind = lambda name: f"`{name}` {docs.schema[name].dataType.simpleString()}"
-    return map_batches(docs.select(id_col, text_col, *keep), ids_of, ", ".join([kind(id_col), "token_ids array<int>", *map(kind, keep)]))
+    schema = ", ".join([kind(id_col), "token_ids array<int>", *map(kind, keep)])
+    return docs.select(id_col, text_col, *keep).mapInArrow(leaving_no_memory(every), schema)
 
 
 def decode(encoded: DataFrame, rank_lines: bytes, id_col: str = "doc_id") -> DataFrame:

@@ -6,6 +6,7 @@ bytes ``bytes.split()`` cuts at exactly those six, so texts needn't be decoded.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -114,16 +115,31 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from small_batches([batch.slice(0, half), batch.slice(half)])
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Applies ``function`` to small Arrow batches of every partition."""
+Batches = Iterator[pa.RecordBatch]
+
+
+def leaving_no_memory(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Gives freed memory back to the system after each partition.
+
+    Spark keeps Python workers for later tasks, and what they hold on to would add up beside the JVM.
+    """
+
+    def run(batches: Batches) -> Batches:
+        try:
+            yield from function(batches)
+        finally:
+            powers.cache_clear()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+            if trim:
+                trim(0)
 
-    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield function(batch)
+    return run
 
-    return df.mapInArrow(every, schema)
+
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Applies ``function`` to small Arrow batches of every partition."""
+    return df.mapInArrow(leaving_no_memory(lambda batches: map(function, small_batches(batches))), schema)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
