@@ -32,7 +32,7 @@ END = np.uint64(0x5EED)  # stands for the end of a text, and for what precedes i
 BLOCK_IDS = 2048
 SHARD_DOCS = 2000
 
-# Bytes of a block's texts that are looked up at once.
+# Bytes of a block's texts that are hashed and scored at once.
 PORTION = 1_000_000
 
 # Levels of a halving of a relative frequency that the mixture weights are learned on.
@@ -162,13 +162,8 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per part of a block: ids, tokens of each text, and per token its word and pair with their totals.
-
-    Texts are hashed twice, first for the distinct hashes of the block, since only these are held for all
-    of it.
-    """
-    rows = rows_of(batches)
-    for _, group in groupby(rows, key=lambda row: row[0]):
+    """Per part of a block: ids, tokens of each text, and per token its word and pair with their totals."""
+    for _, group in groupby(rows_of(batches), key=lambda row: row[0]):
         answers, ids, texts = [], [], []
         for _, totals, doc_id, text in group:
             if totals is not None:
@@ -176,12 +171,17 @@ def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             else:
                 ids.append(doc_id)
                 texts.append(text)
-        parts = portions(texts)
-        known = np.unique(np.concatenate([np.unique(np.concatenate(words_and_pairs(texts[part])[:2])) for part in parts]))
-        totals = np.frombuffer(b"".join(answers), np.int64)
-        for part in parts:
+        parts = []
+        for part in portions(texts):
             words, pairs, sizes = words_and_pairs(texts[part])
-            yield ids[part], sizes, np.searchsorted(known, words), np.searchsorted(known, pairs), totals
+            own, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+            parts.append((ids[part], sizes, own, at.astype(np.int32)))
+        cuts = np.cumsum([len(own) for *_, own, _ in parts])[:-1]
+        _, places = np.unique(np.concatenate([own for *_, own, _ in parts]), return_inverse=True)
+        totals = np.frombuffer(b"".join(answers), np.int64)
+        for (own_ids, sizes, _, at), place in zip(parts, np.split(places, cuts)):
+            at = place[at]
+            yield own_ids, sizes, at[: len(at) // 2], at[len(at) // 2 :], totals
 
 
 def before_each(values: np.ndarray, sizes: np.ndarray, end: float) -> np.ndarray:
