@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
-from tidewater.functions.columns import table_key_is
-from tidewater.plans import replication, tables
+from tidewater.functions.columns import is_row_event, table_key_is
+from tidewater.plans import log_jobs, replication, tables
 from tidewater.sources import binlog as src
 from tidewater.streaming import log_streams
 from tidewater.streaming import replication as streams
@@ -56,3 +56,21 @@ def test_logs_without_invalid_changes_or_configured_tables(spark, small_dir, lan
 def test_a_repeated_staging_batch_replaces_its_folder(spark, small_dir, tmp_path):
     once = replication.stage_changes(spark, small_dir, root=str(tmp_path)).count()
     assert replication.stage_changes(spark, small_dir, root=str(tmp_path)).count() == once
+
+
+def test_one_bad_file_among_several_fails_by_name(spark, small_dir, landing):
+    events = src.binlog(spark, small_dir)
+    land(events, landing)
+    assert log_jobs.log_scan(spark, landing).count() == events.count()
+    land(events.drop("server_id"), landing)
+    with pytest.raises(ValueError, match=r"part-.*missing or different \[\('server_id', 'int'\)\]"):
+        log_jobs.log_scan(spark, landing)
+
+
+def test_changes_of_all_landed_files_are_batched(spark, small_dir, landing):
+    events = src.binlog(spark, small_dir)
+    middle = events.approxQuantile("log_pos", [0.5], 0.01)[0]
+    events.where(F.col("log_pos") < middle).write.parquet(f"{landing}/binlog_events.parquet")
+    events.where(F.col("log_pos") >= middle).write.parquet(f"{landing}/binlog_events_later.parquet")
+    changes = events.where(is_row_event()).dropDuplicates(["log_pos"]).agg(F.sum(F.size("rows"))).head()[0]
+    assert log_streams.collect_stream(spark, landing, timeout_seconds=1).agg(F.sum("n")).head()[0] == changes

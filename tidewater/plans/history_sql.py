@@ -135,3 +135,6 @@ SELECT v.TRIPID, v.log_pos AS from_log_pos, v.row_idx AS from_row_idx, v.DRIVERI
        n.to_log_pos, n.to_row_idx::INTEGER AS to_row_idx
 FROM versions v JOIN n ON n.TRIPID = v.TRIPID AND n.log_pos = v.log_pos AND n.row_idx = v.row_idx
 """
+
+# The source trips after the whole log, as ``applied``.
+TRIPS_AFTER_LOG_CTE = f"{TRIPS_CHANGES_CTE}, {_apply(_SNAPSHOT, 'true')}"

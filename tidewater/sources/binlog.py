@@ -7,6 +7,8 @@ match fails the read instead of silently producing NULL columns.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,25 +98,24 @@ def read_binlog_stream(
 
 
 def check_landed_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fails when the landed files' own schema differs from the declared one.
+    """Fails when any landed file's own schema differs from the declared one, naming file and columns.
 
-    Reads only Parquet footers. Column names must match exactly; types must be equal, with
-    nullability ignored.
+    Reads only Parquet footers, those of several files at once. Column names must match exactly; types
+    must be equal, with nullability ignored.
     """
-    landed = spark.read.parquet(path).schema
-
-    def shape(t: T.DataType) -> str:
-        return t.simpleString()
-
-    want = [(f.name, shape(f.dataType)) for f in declared.fields]
-    got = [(f.name, shape(f.dataType)) for f in landed.fields]
-    if sorted(want) != sorted(got):
-        missing = sorted(set(want) - set(got))
-        extra = sorted(set(got) - set(want))
-        raise ValueError(
-            f"landed files at {path} do not match the declared schema: "
-            f"missing or different {missing}, unexpected {extra}"
-        )
+    columns = lambda schema: {(f.name, f.dataType.simpleString()) for f in schema.fields}
+    want = columns(declared)
+
+    def check(file: str) -> None:
+        got = columns(spark.read.parquet(file).schema)
+        if got != want:
+            raise ValueError(
+                f"landed file {file} does not match the declared schema: "
+                f"missing or different {sorted(want - got)}, unexpected {sorted(got - want)}"
+            )
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, spark.read.schema(declared).parquet(path).inputFiles()))
 
 
 def binlog_checked(spark: SparkSession, base_dir: str) -> DataFrame:
