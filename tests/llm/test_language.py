@@ -18,7 +18,7 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_texts_without_letters_and_tables_without_labels(spark):
-    rows = [(1, None, "en"), (2, "", "en"), (3, "12 %% _ 7", "en"), (4, "the cat", None), (4, "the cat", None)]
+    rows = [(1, None, "en"), (2, "", "en"), (3, "12 %% _ 7 ½ ² ①", "en"), (4, "the cat", None), (4, "the cat", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit(5))
     assert {r.lang_pred for r in language.identify(docs, language.fit(docs.where("doc_id = 4"))).collect()} == {"und"}
     labelled = spark.createDataFrame([("the cat and the dog " * 3, "en"), ("der Hund und die Katze", "de")] * 30, "text string, lang string")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,20 @@ def test_labelers_agree_on_announced_numbers_and_redaction_removes_them(spark):
     assert out[3] == "Please call me, phone: <PHONE>, or write to <EMAIL> today."
     assert out[200] is None and out[201] == "nothing"
     assert private_data.redact(docs.limit(0)).count() == 0
+
+
+def test_any_column_names_and_repeated_rows(spark):
+    rows = [(1, "a@b.cd", 5, "x", 7)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _safe int, _0 string, given int").withColumn("m0", F.lit(1))
+    assert sorted(map(tuple, private_data.redact(docs).collect())) == [(1, "<EMAIL>", 5, "x", 7, 1)] * 2
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    def seconds(n):
+        docs = spark.createDataFrame([(1, "".join(f"u{i}@mail.example.com " for i in range(n)))], "doc_id long, text string")
+        start = time.perf_counter()
+        assert private_data.find(docs).select(F.size("spans")).head()[0] == n
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(16_000) < 3 * max(1, seconds(8_000))

@@ -23,7 +23,6 @@ from tidewater.llm.texts import map_batches, table
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
-LETTER = re.compile(r"[^\W\d_]").search
 
 # Most labelled texts that the weights are fitted on, shared out evenly among the languages.
 FIT_TEXTS = 6_000
@@ -61,7 +60,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without any letter."""
-        if not text or not self.languages or not LETTER(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         odds = softmax(self.scores(text) / self.temperature)
         best = int(np.argmax(odds))

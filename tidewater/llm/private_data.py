@@ -63,10 +63,10 @@ def checks(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def votes(kind: str, found: Column, text: Column, wide: bool) -> Column:
+def votes(kind: str, found: Column, wide: bool) -> Column:
     """Every match with its kind, place, and the labelers' votes: 1 for, -1 against, 0 for none."""
     def vote(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span.start - CONTEXT + 1, F.lit(1)), F.least(span.start, F.lit(CONTEXT)))
+        before = span.before
         if not wide:
             valid = checks(kind, span.value)
         elif kind == "name":
@@ -88,12 +88,13 @@ def votes(kind: str, found: Column, text: Column, wide: bool) -> Column:
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``found``: all matches of all patterns in the whole text, with their votes."""
     patterns = [(kind, pattern, wide) for wide, each in enumerate((BASE_PATTERNS, WIDE_PATTERNS)) for kind, pattern in each.items()]
-    kept = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(*kept, markable(F.col(text_col)).alias("_safe"))
-    rows = rows.select("*", *(marked(F.col("_safe"), p).alias(f"_{i}") for i, (_, p, _) in enumerate(patterns)))
-    rows = rows.select(*kept, "_safe", *(spans(F.col(f"_{i}")).alias(f"_{i}") for i in range(len(patterns))))
-    found = [votes(kind, F.col(f"_{i}"), F.col("_safe"), bool(wide)) for i, (kind, _, wide) in enumerate(patterns)]
-    return rows.select(*kept, F.concat(*found).cast(FOUND).alias("found"))
+    # The given columns travel as one, so that none of them can clash with those made here.
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
+    rows = docs.select(given, markable(F.col(text_col)).alias("safe"))
+    rows = rows.select("*", *(marked(F.col("safe"), p).alias(f"m{i}") for i, (_, p, _) in enumerate(patterns)))
+    rows = rows.select("given", *(spans(F.col(f"m{i}"), CONTEXT).alias(f"m{i}") for i in range(len(patterns))))
+    found = [votes(kind, F.col(f"m{i}"), bool(wide)) for i, (kind, _, wide) in enumerate(patterns)]
+    return rows.select("given.*", F.concat(*found).cast(FOUND).alias("found"))
 
 
 def reliabilities(patterns: list[tuple[tuple[int, ...], int, int]], rounds: int = 50) -> list[float]:
