@@ -20,8 +20,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "repeats")
 LEAST_CERTAIN = 0.5
 
 
+def with_long_texts(spark: SparkSession) -> None:
+    """Rows that Spark hands to Python at once; its default of 10,000 suits numbers, not whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Sets every document's language; those without a clear one go."""
+    with_long_texts(spark)
     found = language.language_of(language.fit(docs))
     docs = docs.withColumn("found", found("text")).where(F.col("found.lang_pred") != language.UNKNOWN)
     docs = docs.where(F.col("found.score") >= LEAST_CERTAIN)
@@ -34,6 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     Rows are told apart by a number of their own. So a row with a null id stays unless it is a copy,
     and rows of equal id and text become one, blank ones too. Other blank texts are no copies.
     """
+    with_long_texts(spark)
     rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
     groups = near_dedup.near_duplicates(rows, id_col="row_id").withColumnRenamed("doc_id", "row_id")
     ids = rows.select("row_id", "doc_id", F.xxhash64("text").alias("text_key"))
@@ -61,6 +68,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
     The coder remembers less than by default, since workers of earlier stages still hold memory.
     """
+    with_long_texts(spark)
     return rank_bpe.encode(docs, rank_bpe.read_ranks(), keep=("repeats",), remembered=200_000, together=1_000_000)
 
 
