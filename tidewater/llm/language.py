@@ -8,7 +8,6 @@ A temperature fitted on texts set aside turns the scores into honest probabiliti
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
