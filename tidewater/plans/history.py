@@ -105,14 +105,19 @@ def point_in_time(spark: SparkSession, base_dir: str, cutoff: int = POINT_IN_TIM
     return apply_log(snap, before)
 
 
-def reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keys where DRIVER_TRIPS differs from the source state at its committed positions."""
+def source_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The source trips at the positions that DRIVER_TRIPS has committed: snapshot plus log up to there."""
     offsets = committed_offsets(spark, base_dir)
     events = trips_events(src.binlog(spark, base_dir)).join(offsets, on="server_id", how="left")
     upto = events.where(
         F.col("committed_log_pos").isNull() | (F.col("log_pos") <= F.col("committed_log_pos"))
     ).drop("committed_log_pos")
-    truth = apply_log(snapshot_as_destination(src.trips_snapshot(spark, base_dir)), upto)
+    return apply_log(snapshot_as_destination(src.trips_snapshot(spark, base_dir)), upto)
+
+
+def reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys where DRIVER_TRIPS differs from the source state at its committed positions."""
+    truth = source_state(spark, base_dir)
     target = src.driver_trips(spark, base_dir)
     held = target.where(F.col("TRIPID").isNotNull()).groupBy("TRIPID").agg(
         F.count(F.lit(1)).alias("target_rows"),

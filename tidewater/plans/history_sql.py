@@ -44,9 +44,13 @@ WITH {TRIPS_CHANGES_CTE},
 SELECT * FROM applied
 """
 
+# The source trips at the committed positions of DRIVER_TRIPS, as "applied".
+SOURCE_STATE_CTE = f"""
+{TRIPS_CHANGES_CTE}, {_OFFSETS},
+{_apply(_SNAPSHOT, "log_pos <= coalesce((SELECT committed_log_pos FROM offs o WHERE o.server_id = trips_typed.server_id), 9223372036854775807)")},"""
+
 RECONCILE_SQL = f"""
-WITH {TRIPS_CHANGES_CTE}, {_OFFSETS},
-{_apply(_SNAPSHOT, "log_pos <= coalesce((SELECT committed_log_pos FROM offs o WHERE o.server_id = trips_typed.server_id), 9223372036854775807)")},
+WITH {SOURCE_STATE_CTE}
 held AS (
   SELECT TRIPID, count(*) AS n, min(DRIVERID) AS d, min(TIMECOMPLETED) AS t
   FROM driver_trips WHERE TRIPID IS NOT NULL GROUP BY TRIPID
