@@ -6,6 +6,7 @@ generation; nothing runs Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -56,6 +57,11 @@ def table_key_is(key: str, schema: str = "schema_name", table: str = "table_name
     return reduce(lambda a, b: a | b, parts)
 
 
+def is_one_of_tables(keys: Iterable[str]) -> Column:
+    """True for rows of any of the tables, on the raw columns so that the scan can skip the rest."""
+    return reduce(lambda a, b: a | b, [table_key_is(key) for key in keys], F.lit(False))
+
+
 def n_rows(rows: str = "rows") -> Column:
     """Number of row images; 0 for an empty list, NULL when the list is NULL."""
     return F.when(F.col(rows).isNull(), F.lit(None).cast("int")).otherwise(F.size(F.col(rows)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import (
     image_for,
+    is_one_of_tables,
     is_row_event,
     key_text,
     null_token_applied,
@@ -65,8 +66,7 @@ def table_changes(events: DataFrame, table: str | None = None, dedupe: bool = Tr
 
 def configured_changes(events: DataFrame, specs: SpecSet) -> DataFrame:
     """Changes of every configured table (one log position counted once)."""
-    keys = [s.table_key for s in specs]
-    src = events.where(is_row_event()).where(table_key().isin(*keys))
+    src = events.where(is_row_event()).where(is_one_of_tables(s.table_key for s in specs))
     src = unique_events(src)
     return table_changes(src, None, dedupe=False)
 
