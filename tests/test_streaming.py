@@ -1,5 +1,6 @@
 """Streaming jobs over a landing folder of several files: order, restarts, repeats."""
 
+import glob
 import os
 import tempfile
 
@@ -119,6 +120,18 @@ def test_batching_stream_cuts_by_size_and_time(spark, data_dir):
     assert all(r["largest"] <= 10 for r in per_key.values())
 
 
+def test_batching_stream_takes_landed_files_in_bounded_portions(spark, tmp_path):
+    images = [({"K": "1"}, None, None)] * 4
+    for pos in (1, 2, 3):
+        event = (pos, 1, "f", "rides", "a", "write", 0, 1, None, images)
+        spark.createDataFrame([event] * 2, src.BINLOG_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/binlog_events{pos}.parquet")
+    before = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/collect-stream-*"))
+    batches = LS.collect_stream(spark, str(tmp_path), timeout_seconds=2, micro_batch=1)
+    assert batches.agg(F.sum("n"), F.max("last_row_idx")).first() == (12, 3)
+    (root,) = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/collect-stream-*")) - before
+    assert len(glob.glob(f"{root}/_checkpoint/sources/0/[0-9]*")) == 3
+
+
 def test_batch_tap_counts_without_changing_rows(spark, data_dir):
     from tidewater.sinks.inspect import tap_batch
 
