@@ -27,3 +27,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("job", [J.envelope], ids=lambda job: job.__name__)
+def test_images_are_sorted_once(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [log_pos") == 1
