@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize("job", [J.envelope, J.flatten], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [J.envelope, J.flatten, J.row_image], ids=lambda job: job.__name__)
 def test_images_are_sorted_once(spark, data_dir, job):
     plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [log_pos") == 1
