@@ -1,9 +1,12 @@
 """Change-log jobs against their reference SQL at sf0.01."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.operators import events as E
 from tidewater.plans import log_jobs as J
 from tidewater.plans import log_jobs_sql as S
+from tidewater.sources.binlog import BINLOG_SCHEMA
 
 from conftest import assert_same_rows
 
@@ -33,3 +36,22 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
 def test_images_are_sorted_once(spark, data_dir, job):
     plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [log_pos") == 1
+
+
+@pytest.fixture
+def long_log(spark, monkeypatch):
+    """3,000 made-up writes, delivered twice, where a part should hold about 100 events."""
+    monkeypatch.setattr(E, "EVENTS_PER_PART", 200, raising=False)  # repeats are counted too
+    image = {"values": {"K": "1"}, "before_values": None, "after_values": None}
+    events = [(pos, 1, "f", "s", "t", "write", 0, None, None, [image]) for pos in range(3000)]
+    return spark.createDataFrame(events * 2, BINLOG_SCHEMA)
+
+
+def most_in_a_part(changes):
+    parts = changes.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in parts) == 3000
+    return max(r["count"] for r in parts)
+
+
+def test_flattened_parts_stay_small_in_a_long_log(long_log):
+    assert most_in_a_part(E.flatten(long_log)) < 200
