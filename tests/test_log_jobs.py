@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import changes as C
 from tidewater.operators import events as E
 from tidewater.plans import log_jobs as J
 from tidewater.plans import log_jobs_sql as S
 from tidewater.sources.binlog import BINLOG_SCHEMA
+from tidewater.spec import SpecSet, TableSpec
 
 from conftest import assert_same_rows
 
@@ -55,3 +57,8 @@ def most_in_a_part(changes):
 
 def test_flattened_parts_stay_small_in_a_long_log(long_log):
     assert most_in_a_part(E.flatten(long_log)) < 200
+
+
+def test_row_images_stay_in_small_parts_in_a_long_log(long_log):
+    specs = SpecSet([TableSpec("s:t", "T", ("K",), (("K", "BIGINT"),))])
+    assert most_in_a_part(C.row_image(long_log, specs)) < 200
